@@ -51,6 +51,7 @@ def rising_edges(
     keys: Sequence[str],
     order: Sequence[str],
     bucket: Column,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Rows where ``flag`` is true and the previous row of the same series is not.
 
@@ -59,6 +60,10 @@ def rising_edges(
     the hour of the time). Each (key, bucket) is ordered on its own; the flag of the
     previous non-empty bucket's last row is carried in through a small aggregate,
     so a busy key is spread over many tasks. Null keys form their own series.
+
+    ``initial`` (key columns and a boolean ``_initial``) gives the flag before the
+    first row of a series, as kept by a stream between batches; otherwise a series
+    starts with the flag off.
     """
     staged = df.withColumn("_bucket", bucket)
     last = staged.groupBy(*keys, "_bucket").agg(
@@ -66,6 +71,11 @@ def rising_edges(
     )
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     carry = last.select(*keys, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
+    if initial is not None:
+        carry = _null_safe_join(carry, initial.select(*keys, "_initial"), list(keys)) if keys else (
+            carry.withColumn("_initial", F.lit(initial.first()["_initial"]))
+        )
+        carry = carry.withColumn("_carry", F.coalesce("_carry", "_initial")).drop("_initial")
     joined = _null_safe_join(staged, carry, [*keys, "_bucket"])
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     previous = F.coalesce(F.lag(flag).over(within), F.col("_carry"), F.lit(False))
@@ -84,6 +94,7 @@ def alert_onsets(
     tiebreak: Sequence[str] = (),
     threshold: float = ALERT_THRESHOLD_KW,
     bucket: str = "hour",
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Rows where the load rises above ``threshold`` after being at or below it.
 
@@ -92,7 +103,7 @@ def alert_onsets(
     Rows with a null time are ignored. ``tiebreak`` columns order rows of equal time.
     """
     rows = df.where(F.col(ts).isNotNull()).withColumn("_active", active_flag(load, threshold))
-    edges = rising_edges(rows, "_active", keys, [ts, *tiebreak], F.date_trunc(bucket, F.col(ts)))
+    edges = rising_edges(rows, "_active", keys, [ts, *tiebreak], F.date_trunc(bucket, F.col(ts)), initial)
     return edges.drop("_active")
 
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.schema import TOPIC_SCHEMA
+from meterflow.workspace import is_file
 
 TOPIC_COLUMNS = tuple(f.name for f in TOPIC_SCHEMA.fields)
 
@@ -50,10 +52,24 @@ def read_topic_stream(
     """The topic as a stream: a Kafka subscription, or new files of a landed table."""
     if isinstance(source, dict):
         return _from_kafka(spark.readStream.format("kafka").options(**source).load())
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    return stream_table(spark, source, TOPIC_SCHEMA, max_files_per_trigger).select(*TOPIC_COLUMNS)
+
+
+def stream_table(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """New Parquet files of a table as a stream.
+
+    A table stored as a folder is watched as it is; a table stored as one file is
+    watched through its folder with a name filter, since a file stream needs a folder.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).select(*TOPIC_COLUMNS)
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def publish(messages: DataFrame, sink: dict[str, str] | str) -> None:
