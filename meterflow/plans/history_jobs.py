@@ -42,6 +42,11 @@ def _v(c: str) -> str:
     return f"(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END)"
 
 
+def _round(expr: str, digits: int) -> str:
+    """SQL rounding of a double's shortest decimal form, halves away from zero."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 20)), {digits}) AS DOUBLE)"
+
+
 def _cols(template: str, sep: str = ",\n       ") -> str:
     return sep.join(template.format(c=c, v=_v(c), i=i) for i, c in enumerate(MEASURED))
 
@@ -437,7 +442,7 @@ def derive_power_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DERIVE_POWER_SQL = f"""
-SELECT reading_id, round({_v('voltage_v')} * {_v('current_a')} / 1000, 3) AS derived_power_kw FROM grid_history
+SELECT reading_id, {_round(f"{_v('voltage_v')} * {_v('current_a')} / 1000", 3)} AS derived_power_kw FROM grid_history
 """
 
 
@@ -448,7 +453,7 @@ def derive_reactive_power_job(spark: SparkSession, data_dir: str, ratio: float =
 
 
 DERIVE_REACTIVE_POWER_SQL = f"""
-SELECT reading_id, round({_v('power_kw')} * 0.2, 3) AS derived_reactive_kvar FROM grid_history
+SELECT reading_id, {_round(f"{_v('power_kw')} * 0.2", 3)} AS derived_reactive_kvar FROM grid_history
 """
 
 
@@ -462,7 +467,6 @@ def derive_grid_supply_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DERIVE_GRID_SUPPLY_SQL = f"""
 SELECT reading_id,
-       round(CASE WHEN {_v('power_kw')} - {_v('solar_kw')} - {_v('wind_kw')} < 0 THEN 0.0
-                  ELSE {_v('power_kw')} - {_v('solar_kw')} - {_v('wind_kw')} END, 2) AS derived_grid_kw
+       {_round(f"CASE WHEN {_v('power_kw')} - {_v('solar_kw')} - {_v('wind_kw')} < 0 THEN 0.0 ELSE {_v('power_kw')} - {_v('solar_kw')} - {_v('wind_kw')} END", 2)} AS derived_grid_kw
 FROM grid_history
 """
