@@ -12,7 +12,7 @@ from meterflow.schema import ALERT_THRESHOLD_KW
 def load_text(load: str | Column) -> Column:
     """The load with exactly three decimals (halves away from zero), '' when null."""
     x = col_of(load)
-    return F.coalesce(F.format_string("%.3f", F.round(x, 3)), F.lit(""))
+    return F.when(x.isNotNull(), F.format_string("%.3f", F.round(x, 3))).otherwise(F.lit(""))
 
 
 def alert_message(load: str | Column, threshold: float = ALERT_THRESHOLD_KW) -> Column:

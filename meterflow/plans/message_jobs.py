@@ -13,7 +13,8 @@ from meterflow.functions.timestamps import parse_timestamp
 from meterflow.operators import series
 from meterflow.plans.history_jobs import history
 from meterflow.plans.model_jobs import train_model
-from meterflow.schema import FEATURES, FLAGS, LABEL, table_path
+from meterflow.functions.timestamps import ISO_TIMESTAMP_PATTERN
+from meterflow.schema import FEATURES, FLAGS, LABEL, table_path, wire
 from meterflow.sources.history import write_parquet, write_report
 from meterflow.sources.topic import publish, read_topic
 from meterflow.streaming.scoring import SCORED_COLUMNS, score_messages
@@ -147,3 +148,77 @@ def message_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
         scored, "ts", "predicted_load_kw", keys=["meter_key"], tiebreak=["kafka_offset"]
     )
     return onsets.select("meter_key", "ts", "kafka_offset", "predicted_load_kw")
+
+
+def _decoded_cte() -> str:
+    """SQL common table expression ``d``: topic records decoded as by ``decode_topic``."""
+    fields = ("ts",) + FEATURES
+    present = " OR ".join(
+        f"coalesce(json_type(txt, '$.\"{wire(c)}\"'), 'NULL') <> 'NULL'" for c in fields
+    )
+    cols = []
+    for c in FEATURES:
+        path = f"'$.\"{wire(c)}\"'"
+        if c in FLAGS:
+            cols.append(f"CASE WHEN NOT corrupt THEN json_extract_string(txt, {path}) END AS {c}")
+        else:
+            cols.append(
+                f"CASE WHEN NOT corrupt AND json_type(txt, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+                f"THEN CAST(json_extract(txt, {path}) AS DOUBLE) END AS {c}"
+            )
+    ts_text = (
+        "CASE WHEN NOT corrupt AND json_type(txt, '$.Timestamp') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        "THEN json_extract_string(txt, '$.Timestamp') END"
+    )
+    return f"""
+t0 AS (SELECT kafka_offset, kafka_partition, received_at, msg_key, value,
+              try(decode(msg_key)) AS meter_key, try(decode(value)) AS raw FROM meter_topic),
+t AS (SELECT *, CASE WHEN json_valid(raw) THEN raw END AS txt FROM t0),
+c AS (SELECT *, NOT coalesce(json_type(txt) = 'OBJECT' AND ({present}), false) AS corrupt FROM t),
+d AS (SELECT kafka_offset, kafka_partition, received_at, msg_key, value, meter_key, corrupt,
+             {ts_text} AS ts_text,
+             CASE WHEN regexp_matches({ts_text}, '{ISO_TIMESTAMP_PATTERN}') THEN try_cast({ts_text} AS TIMESTAMP) END AS ts,
+             {", ".join(cols)}
+      FROM c)"""
+
+
+DECODED_CTE = _decoded_cte()
+_FLAG_SQL = "CASE WHEN {c} IN ('1', 'Yes', 'YES', 'True', 'true', 'Y') THEN 1.0 ELSE 0.0 END"
+
+DECODE_MESSAGES_SQL = f"""WITH {DECODED_CTE}
+SELECT kafka_offset, meter_key, corrupt, ts_text, {", ".join(FEATURES)} FROM d"""
+
+PARSE_MESSAGE_TIMESTAMPS_SQL = f"""WITH {DECODED_CTE}
+SELECT kafka_offset, ts_text, ts FROM d"""
+
+ENCODE_FLAGS_SQL = f"""WITH {DECODED_CTE}
+SELECT kafka_offset, {", ".join(_FLAG_SQL.format(c=c) + f" AS {c}" for c in FLAGS)} FROM d WHERE NOT corrupt"""
+
+FILL_ZERO_FEATURES_SQL = f"""WITH {DECODED_CTE}
+SELECT kafka_offset, {", ".join(
+    (_FLAG_SQL.format(c=c) if c in FLAGS else f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0.0)") + f" AS {c}"
+    for c in FEATURES)}
+FROM d WHERE NOT corrupt"""
+
+VALIDATE_MESSAGES_SQL = f"""WITH {DECODED_CTE}
+SELECT kafka_offset,
+       CASE WHEN corrupt THEN 'corrupt' WHEN ts IS NULL THEN 'no_time' ELSE 'ok' END AS status,
+       kafka_offset > min(kafka_offset) OVER (PARTITION BY kafka_partition, msg_key, value) AS redelivered
+FROM d"""
+
+DEDUP_MESSAGES_SQL = f"""WITH {DECODED_CTE}
+SELECT meter_key, ts, kafka_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_key, ts ORDER BY received_at DESC, kafka_offset DESC) AS rn
+  FROM d WHERE NOT corrupt AND ts IS NOT NULL) WHERE rn = 1"""
+
+UNION_BATCHES_SQL = f"""WITH {DECODED_CTE}
+SELECT reading_id, meter_id, NULL::BIGINT AS kafka_offset, NULL::VARCHAR AS meter_key, ts,
+       {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURES)}, load_kw FROM grid_history
+UNION ALL
+SELECT NULL, NULL, kafka_offset, meter_key, ts,
+       {", ".join(_FLAG_SQL.format(c=c) if c in FLAGS else c for c in FEATURES)}, NULL FROM d WHERE NOT corrupt"""
+
+STREAM_HOURLY_LOAD_SQL = f"""WITH {DECODED_CTE}
+SELECT CAST(hour(ts) AS INTEGER) AS hour_of_day, count(*) AS messages,
+       avg(CASE WHEN isnan(power_kw) THEN NULL ELSE power_kw END) AS avg_power_kw
+FROM d WHERE NOT corrupt AND ts IS NOT NULL GROUP BY 1"""
