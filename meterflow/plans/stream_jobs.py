@@ -22,7 +22,8 @@ from meterflow.schema import FEATURES, HISTORY_SCHEMA, PREDICTION_LINES_SCHEMA,
 from meterflow.sources.topic import read_topic_stream, stream_table
 from meterflow.streaming import alerts, archive, monitor_view, profile
 from meterflow.streaming.scoring import score_messages, write_predictions
-from meterflow.workspace import work_dir
+from meterflow.sources.partitioning import spread
+from meterflow.workspace import is_file, work_dir
 
 ONCE = {"availableNow": True}
 
@@ -43,7 +44,12 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_stream(spark, table_path(data_dir, "meter_topic"))
+    """The landed topic as a stream; a single-file table is spread over all cores."""
+    path = table_path(data_dir, "meter_topic")
+    stream = read_topic_stream(spark, path)
+    if is_file(spark, path):
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +104,7 @@ def recent_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _prediction_series(batch: DataFrame) -> DataFrame:
-    rows = monitor.read_prediction_lines(batch, "predictions")
+    rows = monitor.read_prediction_lines(spread(batch), "predictions")
     return monitor.dedup_predictions(rows, ("predicted_load_kw", "file_path", "line_no", "item"))
 
 

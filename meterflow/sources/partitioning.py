@@ -1,0 +1,20 @@
+"""Spreading small inputs over all cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch DataFrame over at least ``min_partitions`` tasks.
+
+    A small table stored as a single Parquet row group is read by one task; for
+    CPU-heavy row work such as JSON parsing that leaves the other cores idle. Such
+    input is redistributed round-robin (a shuffle of a small input); input that
+    already arrives in enough partitions, as any large table does, passes through
+    with no shuffle. ``min_partitions`` defaults to the default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

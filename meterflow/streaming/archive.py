@@ -23,10 +23,18 @@ def archive_stream(
     checkpoint: str,
     records_per_file: int = 20,
     trigger: dict | None = None,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
-    """Append the topic stream to JSON Lines files of at most ``records_per_file``."""
+    """Append the topic stream to JSON Lines files of at most ``records_per_file``.
+
+    ``parallelism`` spreads each batch over that many writers, for sources that
+    arrive in fewer partitions than there are cores.
+    """
+    records = stream.select(*TOPIC_COLUMNS)
+    if parallelism:
+        records = records.repartition(parallelism)
     writer = (
-        stream.select(*TOPIC_COLUMNS)
+        records
         .writeStream.outputMode("append")
         .format("json")
         .option("path", path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators import monitor, series
+from meterflow.sources.partitioning import spread
 from meterflow.streaming import snapshots
 
 VIEW_COLUMNS = ("ts", "predicted_load_kw", *monitor.ARRIVAL)
@@ -28,7 +29,7 @@ def merge_into_view(spark: SparkSession, lines: DataFrame, view_dir: str, batch_
     target = snapshots.snapshot_path(view_dir, batch_id)
     if snapshots.is_committed(spark, target):
         return
-    rows = monitor.read_prediction_lines(lines, folder).where(F.col("ts").isNotNull())
+    rows = monitor.read_prediction_lines(spread(lines), folder).where(F.col("ts").isNotNull())
     if rows.isEmpty():
         return
     new = rows.select(*VIEW_COLUMNS)

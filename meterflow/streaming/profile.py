@@ -1,9 +1,10 @@
 """A live load profile: mean reported power per hour of day over the message stream.
 
-A stateful streaming aggregate keeps, per hour, the message count and the sum and
-count of valid power values; the checkpoint holds that state, so a restart neither
-loses nor double-counts records. Each batch writes the whole (at most 24-row) table
-as a snapshot under its batch id.
+Each micro-batch is reduced to at most 25 rows of running totals per hour (message
+count, sum and count of valid power values) with a partial aggregate, and merged
+into the previous snapshot. Snapshots are written under the batch id, and a replayed
+batch finds its snapshot committed, so a restart neither loses nor double-counts
+records. No state store is needed: the state is the last snapshot.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.messages import decode_topic
 from meterflow.functions.values import valid
+from meterflow.sources.partitioning import spread
 from meterflow.streaming import snapshots
 
 PROFILE_SCHEMA = "hour_of_day int, messages bigint, power_sum double, power_count bigint"
 
 
-def hourly_power_state(topic_stream: DataFrame) -> DataFrame:
-    """Per-hour running totals of a topic stream (non-corrupt, timed records)."""
-    readings = decode_topic(topic_stream).where(~F.col("corrupt") & F.col("ts").isNotNull())
+def hourly_power_totals(topic: DataFrame) -> DataFrame:
+    """Per-hour totals of topic records (non-corrupt, with a parsed time)."""
+    readings = decode_topic(topic).where(~F.col("corrupt") & F.col("ts").isNotNull())
     power = valid("power_kw")
     return readings.groupBy(F.hour("ts").cast("int").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -30,21 +32,32 @@ def hourly_power_state(topic_stream: DataFrame) -> DataFrame:
     )
 
 
+def merge_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Add one batch's totals to the newest earlier snapshot, as snapshot ``batch_id``."""
+    if snapshots.is_committed(spark, snapshots.snapshot_path(out_dir, batch_id)):
+        return
+    totals = hourly_power_totals(spread(batch))
+    previous = snapshots.latest_before(spark, out_dir, batch_id)
+    if previous is not None:
+        totals = totals.unionByName(spark.read.parquet(previous))
+    merged = totals.groupBy("hour_of_day").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("power_sum").alias("power_sum"),
+        F.sum("power_count").alias("power_count"),
+    )
+    snapshots.write_snapshot(merged.coalesce(1), out_dir, batch_id)
+
+
 def stream_hourly_load(
     topic_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Start the live profile over a topic stream; snapshots go under ``out_dir``."""
     spark = topic_stream.sparkSession
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if not snapshots.is_committed(spark, snapshots.snapshot_path(out_dir, batch_id)):
-            snapshots.write_snapshot(batch.coalesce(1), out_dir, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, batch, out_dir, batch_id)
 
-    writer = (
-        hourly_power_state(topic_stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = topic_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
