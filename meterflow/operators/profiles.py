@@ -6,6 +6,7 @@ shuffle, so a hot meter or a busy hour costs no more than any other key.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -45,14 +46,17 @@ def _summary_struct(c: str) -> Column:
     )
 
 
+def summary_array(cols: Sequence[str]) -> Column:
+    """Aggregate expression: an array of per-column summary structs."""
+    return F.array(*[_summary_struct(c) for c in cols])
+
+
 def summary_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Typed summary per column: count, mean, sample stddev, min and max of valid values.
 
     One aggregate pass, reshaped to one row per column with ``inline``.
     """
-    return df.agg(F.array(*[_summary_struct(c) for c in cols]).alias("s")).select(
-        F.inline("s")
-    )
+    return df.agg(summary_array(cols).alias("s")).select(F.inline("s"))
 
 
 def calendar_load(
@@ -141,12 +145,20 @@ def load_correlations(
     ``nulls="zero"`` counts a missing value as 0.0 over all rows. A factor whose
     column is absent is skipped with a warning.
     """
+    return df.agg(correlation_array(df, load, factors, nulls).alias("s")).select(F.inline("s"))
+
+
+def correlation_array(
+    df: DataFrame,
+    load: str = "power_kw",
+    factors: Sequence[str] = LOAD_FACTORS,
+    nulls: str = "pairwise",
+) -> Column:
+    """Aggregate expression: an array of (factor, pairs, correlation) structs."""
     present = [f for f in factors if f in df.columns]
     for f in factors:
         if f not in df.columns:
-            import warnings
-
-            warnings.warn(f"correlation skipped: column {f!r} is absent", stacklevel=2)
+            warnings.warn(f"correlation skipped: column {f!r} is absent", stacklevel=3)
     if nulls not in ("pairwise", "zero"):
         raise ValueError("nulls must be 'pairwise' or 'zero'")
 
@@ -156,10 +168,8 @@ def load_correlations(
     parts = []
     for f in present:
         r, n = _pair_corr(side(load), side(f))
-        parts.append(
-            F.struct(F.lit(f).alias("factor"), n.alias("pairs"), r.alias("correlation"))
-        )
-    return df.agg(F.array(*parts).alias("s")).select(F.inline("s"))
+        parts.append(F.struct(F.lit(f).alias("factor"), n.alias("pairs"), r.alias("correlation")))
+    return F.array(*parts)
 
 
 def approx_quantiles(

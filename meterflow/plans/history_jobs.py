@@ -300,10 +300,14 @@ def explore_history(
         df = df.withColumns(unscale)
     else:
         df = fit_cleaner(df, scale=False).transform(df)
-    summary = profiles.summary_stats(df, MEASURED)
-    correlations = profiles.load_correlations(df)
-    write_report(summary, f"{out_dir}/summary", header=True)
-    write_report(correlations, f"{out_dir}/correlations", header=True)
+    # Summary and correlations come from one aggregate pass (a single row).
+    side = df.agg(
+        profiles.summary_array(MEASURED).alias("summary"),
+        profiles.correlation_array(df).alias("correlations"),
+    ).persist()
+    write_report(side.select(F.inline("summary")), f"{out_dir}/summary", header=True)
+    write_report(side.select(F.inline("correlations")), f"{out_dir}/correlations", header=True)
+    side.unpersist()
     result = profiles.load_profiles(df).persist()
     for name in ("hour", "weekday", "month"):
         write_report(

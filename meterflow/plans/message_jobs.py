@@ -12,7 +12,7 @@ from meterflow.functions.messages import decode_readings
 from meterflow.functions.timestamps import parse_timestamp
 from meterflow.operators import series
 from meterflow.plans.history_jobs import history
-from meterflow.plans.model_jobs import train_model
+from meterflow.plans.model_jobs import registered_model
 from meterflow.functions.timestamps import ISO_TIMESTAMP_PATTERN
 from meterflow.schema import FEATURES, FLAGS, LABEL, table_path, wire
 from meterflow.sources.history import write_parquet, write_report
@@ -139,7 +139,7 @@ def encode_decode_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted load of every landed non-corrupt message, with the trained model."""
-    model, _, _ = train_model(spark, data_dir)
+    model = registered_model(spark, data_dir)
     return score_messages(topic(spark, data_dir), model).select(*SCORED_COLUMNS)
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from meterflow.operators import model as lm
 from meterflow.operators.cleaning import drop_unlabelled
 from meterflow.plans.history_jobs import history
-from meterflow.schema import FEATURES, LABEL
+from meterflow.schema import FEATURES, LABEL, table_path
 from meterflow.sources.history import write_parquet
-from meterflow.workspace import work_dir
+from meterflow.workspace import checkpoint_root, fingerprint, mark_done, path_exists, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -136,3 +136,20 @@ def train_load_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     log.info("load model: rmse %s, r2 %s", row["rmse"], row["r2"])
     return scored.sparkSession.createDataFrame([row], result.schema)
 
+
+
+def registered_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The scoring model for the history in ``data_dir``, trained once and reused.
+
+    Models live in a registry under the checkpoint folder, keyed by the history
+    table's fingerprint (path, size, file count, last change). A registered model is
+    loaded (checking its feature names); otherwise one is trained as by
+    :func:`train_load_model`, saved and registered. Rewriting the history changes the
+    key, so a stale model is never used.
+    """
+    folder = f"{checkpoint_root(spark)}/model-registry/{fingerprint(spark, table_path(data_dir, 'grid_history'))}"
+    if path_exists(spark, f"{folder}/_REGISTERED"):
+        return lm.load_model(f"{folder}/model", FEATURES)
+    _, _, model_path = train_model(spark, data_dir, folder, overwrite=True)
+    mark_done(spark, folder)
+    return lm.load_model(model_path, FEATURES)

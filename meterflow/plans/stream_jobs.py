@@ -15,9 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.timestamps import parse_timestamp
-from meterflow.operators import model as lm
 from meterflow.operators import monitor
-from meterflow.plans.model_jobs import train_model
+from meterflow.plans.model_jobs import registered_model
 from meterflow.schema import FEATURES, HISTORY_SCHEMA, PREDICTION_LINES_SCHEMA, table_path, wire
 from meterflow.sources.topic import read_topic_stream, stream_table
 from meterflow.streaming import alerts, archive, monitor_view, profile
@@ -71,13 +70,12 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 def score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every live message with the trained model; append JSON predictions.
 
-    Trains and saves the model (as ``train_load_model``), loads it back checking its
-    feature names, scores the topic stream and appends the predictions under
+    Loads the registered model for this history (training and registering it as
+    ``train_load_model`` does when there is none), checking its feature names; scores the topic stream and appends the predictions under
     ``out_dir/predictions`` with a checkpoint. Returns the predictions written.
     """
     out_dir = out_dir or work_dir(spark, "score_stream")
-    _, _, model_path = train_model(spark, data_dir, f"{out_dir}/training")
-    model = lm.load_model(model_path, FEATURES)
+    model = registered_model(spark, data_dir)
     scored = score_messages(_topic_stream(spark, data_dir), model)
     run_to_end(write_predictions(scored, f"{out_dir}/predictions", f"{out_dir}/checkpoint", ONCE))
     return read_predictions(spark, f"{out_dir}/predictions")

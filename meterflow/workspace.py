@@ -57,3 +57,29 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of a table's identity: path, total size, file count, and time of
+    last change. It changes when the table is rewritten."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hadoop_path)
+    summary = fs.getContentSummary(hadoop_path)
+    newest = status.getModificationTime()
+    if status.isDirectory():
+        for child in fs.listStatus(hadoop_path):
+            newest = max(newest, child.getModificationTime())
+    key = f"{fs.makeQualified(hadoop_path).toString()}|{summary.getLength()}|{summary.getFileCount()}|{newest}"
+    return hashlib.sha1(key.encode()).hexdigest()[:16]
+
+
+def mark_done(spark: SparkSession, folder: str, name: str = "_REGISTERED") -> None:
+    """Create an empty marker file in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(marker, True).close()
