@@ -54,7 +54,10 @@ def decode_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     text = message_text(value)
     raw = F.from_json(text, _RAW_SCHEMA, _JSON_OPTIONS)
     num = F.from_json(text, _NUMBER_SCHEMA, _JSON_OPTIONS)
-    staged = df.select(*keep, raw.alias("_raw"), num.alias("_num"))
+    # The parse runs inside a one-row generator: filters on decoded fields then stay
+    # above it instead of being pushed below (where each would parse the JSON again).
+    parsed = F.inline(F.array(F.struct(raw.alias("_raw"), num.alias("_num"))))
+    staged = df.select(*keep, parsed)
     present = [F.col("_raw").getField(wire(c)).isNotNull() for c in MESSAGE_FIELDS]
     any_present = present[0]
     for p in present[1:]:

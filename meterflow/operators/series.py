@@ -57,33 +57,41 @@ def rising_edges(
 
     The series of each key is ordered by ``order`` (which must be a total order within
     the key, led by time). ``bucket`` must not decrease along that order (for example
-    the hour of the time). Each (key, bucket) is ordered on its own; the flag of the
-    previous non-empty bucket's last row is carried in through a small aggregate,
-    so a busy key is spread over many tasks. Null keys form their own series.
+    the hour of the time).
+
+    The rows are shuffled once, by (key, bucket), and ordered within each bucket, so
+    a busy key is spread over many tasks. That pass keeps only the rows that rise
+    within their bucket and the last row of every bucket. In that small remainder,
+    ordered per key, the row just before a bucket's first row is the previous
+    non-empty bucket's last row, which settles whether a rise at a bucket edge is an
+    onset. One scan, one full shuffle, no join. Null keys form their own series.
 
     ``initial`` (key columns and a boolean ``_initial``) gives the flag before the
     first row of a series, as kept by a stream between batches; otherwise a series
     starts with the flag off.
     """
     staged = df.withColumn("_bucket", bucket)
-    last = staged.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.col(flag), F.struct(*order)).alias("_last")
-    )
-    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = last.select(*keys, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
-    if initial is not None:
-        carry = _null_safe_join(carry, initial.select(*keys, "_initial"), list(keys)) if keys else (
-            carry.withColumn("_initial", F.lit(initial.first()["_initial"]))
-        )
-        carry = carry.withColumn("_carry", F.coalesce("_carry", "_initial")).drop("_initial")
-    joined = _null_safe_join(staged, carry, [*keys, "_bucket"])
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    previous = F.coalesce(F.lag(flag).over(within), F.col("_carry"), F.lit(False))
-    return (
-        joined.withColumn("_prev", previous)
-        .where(F.col(flag) & ~F.col("_prev"))
-        .drop("_bucket", "_carry", "_prev")
+    marked = staged.select(
+        "*",
+        F.lag(flag).over(within).alias("_prev"),
+        F.lead(F.lit(True)).over(within).isNull().alias("_is_last"),
     )
+    rises = F.col(flag) & ~F.coalesce(F.col("_prev"), F.lit(False))
+    kept = marked.where(rises | F.col("_is_last"))
+    per_key = Window.partitionBy(*keys).orderBy("_bucket", *order)
+    kept = kept.withColumn("_before", F.lag(flag).over(per_key))
+    if initial is not None:
+        if keys:
+            kept = _null_safe_join(kept, initial.select(*keys, "_initial"), list(keys))
+        else:
+            first = initial.first()
+            kept = kept.withColumn("_initial", F.lit(bool(first["_initial"]) if first else None))
+    else:
+        kept = kept.withColumn("_initial", F.lit(None).cast("boolean"))
+    edge_prev = F.coalesce(F.col("_before"), F.col("_initial"), F.lit(False))
+    onset = rises & (F.col("_prev").isNotNull() | ~edge_prev)
+    return kept.where(onset).drop("_bucket", "_prev", "_is_last", "_before", "_initial")
 
 
 def alert_onsets(
