@@ -63,8 +63,9 @@ def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
     A redelivery is a record whose partition, key and bytes equal those of an earlier
     offset. The first offset of each distinct message is found with a partial
     aggregate and joined back, so a message delivered very many times never gathers
-    in one window. Corrupt records (raw bytes and offsets) go to a quarantine table
-    under ``out_dir``, and the counts per status to a small report beside it.
+    in one window. The classification is written under ``out_dir`` and read back, so
+    the quarantine table (raw bytes and offsets of corrupt records) and the counts
+    per status are made from it without decoding the messages again.
     """
     out_dir = out_dir or work_dir(spark, "validate_messages")
     records = topic(spark, data_dir)
@@ -87,9 +88,10 @@ def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
         "kafka_offset", (F.col("kafka_offset") > F.col("first_offset")).alias("redelivered")
     )
     classified = decoded.select("kafka_offset", status.alias("status")).join(marked, "kafka_offset")
-    quarantine = decoded.where(F.col("corrupt")).select("kafka_offset").join(records, "kafka_offset")
-    write_parquet(quarantine, f"{out_dir}/quarantine")
-    result = classified.persist()
+    write_parquet(classified, f"{out_dir}/status")
+    result = spark.read.parquet(f"{out_dir}/status")
+    corrupt = result.where(F.col("status") == "corrupt").select("kafka_offset")
+    write_parquet(records.join(corrupt, "kafka_offset", "left_semi"), f"{out_dir}/quarantine")
     write_report(result.groupBy("status").count(), f"{out_dir}/status_counts", header=True)
     return result
 

@@ -37,8 +37,13 @@ def alert_step(
     keys: Sequence[str],
     tiebreak: Sequence[str],
     threshold: float,
+    state_log: snapshots.SnapshotLog | None = None,
 ) -> None:
-    """Process one micro-batch: write its onsets and the new state."""
+    """Process one micro-batch: write its onsets and the new state.
+
+    Onsets are kept for every batch (they are the output); old state snapshots
+    written through ``state_log`` are pruned.
+    """
     onsets_root, state_root = f"{root}/onsets", f"{root}/state"
     if snapshots.is_committed(spark, snapshots.snapshot_path(state_root, batch_id)):
         return
@@ -65,7 +70,10 @@ def alert_step(
     ).withColumnRenamed(ts, "_last_ts")
     merged = newest.select(*keys, "_last_ts", "_initial").unionByName(state.select(*keys, "_last_ts", "_initial"))
     new_state = series.latest_per_key(merged, list(keys), ["_last_ts"], ["_last_ts", "_initial"])
-    snapshots.write_snapshot(new_state, state_root, batch_id)
+    if state_log is not None:
+        state_log.write(new_state, batch_id)
+    else:
+        snapshots.write_snapshot(new_state, state_root, batch_id)
 
 
 def alert_stream(
@@ -83,10 +91,11 @@ def alert_stream(
     """Start the alert stream; ``prepare`` optionally turns each batch into rows of
     (keys, ts, load, tiebreak) first."""
     spark = stream.sparkSession
+    state_log = snapshots.SnapshotLog(spark, f"{root}/state")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        alert_step(spark, rows, batch_id, root, ts, load, keys, tiebreak, threshold)
+        alert_step(spark, rows, batch_id, root, ts, load, keys, tiebreak, threshold, state_log)
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if trigger:

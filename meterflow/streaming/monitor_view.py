@@ -24,7 +24,15 @@ VIEW_SCHEMA = (
 )
 
 
-def merge_into_view(spark: SparkSession, lines: DataFrame, view_dir: str, batch_id: int, n: int, folder: str) -> None:
+def merge_into_view(
+    spark: SparkSession,
+    lines: DataFrame,
+    view_dir: str,
+    batch_id: int,
+    n: int,
+    folder: str,
+    log: snapshots.SnapshotLog | None = None,
+) -> None:
     """Merge one batch of lines into the view snapshot of ``batch_id``."""
     target = snapshots.snapshot_path(view_dir, batch_id)
     if snapshots.is_committed(spark, target):
@@ -38,7 +46,10 @@ def merge_into_view(spark: SparkSession, lines: DataFrame, view_dir: str, batch_
         new = new.unionByName(spark.read.parquet(previous).select(*VIEW_COLUMNS))
     merged = series.latest_per_key(new, ["ts"], list(monitor.ARRIVAL), ["predicted_load_kw", *monitor.ARRIVAL])
     newest = merged.orderBy(F.col("ts").desc()).limit(n)
-    snapshots.write_snapshot(newest.coalesce(1), view_dir, batch_id)
+    if log is not None:
+        log.write(newest.coalesce(1), batch_id)
+    else:
+        snapshots.write_snapshot(newest.coalesce(1), view_dir, batch_id)
 
 
 def recent_predictions(
@@ -54,9 +65,10 @@ def recent_predictions(
     ``trigger`` defaults to a poll every 5 seconds.
     """
     spark = lines_stream.sparkSession
+    log = snapshots.SnapshotLog(spark, view_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_view(spark, batch, view_dir, batch_id, n, folder)
+        merge_into_view(spark, batch, view_dir, batch_id, n, folder, log)
 
     return (
         lines_stream.writeStream.foreachBatch(merge)

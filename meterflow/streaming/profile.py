@@ -32,7 +32,9 @@ def hourly_power_totals(topic: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int, log: snapshots.SnapshotLog | None = None
+) -> None:
     """Add one batch's totals to the newest earlier snapshot, as snapshot ``batch_id``."""
     if snapshots.is_committed(spark, snapshots.snapshot_path(out_dir, batch_id)):
         return
@@ -45,7 +47,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: i
         F.sum("power_sum").alias("power_sum"),
         F.sum("power_count").alias("power_count"),
     )
-    snapshots.write_snapshot(merged.coalesce(1), out_dir, batch_id)
+    if log is not None:
+        log.write(merged.coalesce(1), batch_id)
+    else:
+        snapshots.write_snapshot(merged.coalesce(1), out_dir, batch_id)
 
 
 def stream_hourly_load(
@@ -53,9 +58,10 @@ def stream_hourly_load(
 ) -> StreamingQuery:
     """Start the live profile over a topic stream; snapshots go under ``out_dir``."""
     spark = topic_stream.sparkSession
+    log = snapshots.SnapshotLog(spark, out_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, out_dir, batch_id)
+        merge_batch(spark, batch, out_dir, batch_id, log)
 
     writer = topic_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if trigger:

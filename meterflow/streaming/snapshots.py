@@ -58,3 +58,24 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+class SnapshotLog:
+    """The snapshots one running stream writes, pruned to the newest ``keep``.
+
+    Only snapshots written by this object are ever removed, so folders left by other
+    runs or other writers stay untouched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
+        self.spark, self.root, self.keep = spark, root, keep
+        self.written: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        path = write_snapshot(df, self.root, batch_id)
+        self.written.append(batch_id)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            p, fs = _fs(self.spark, snapshot_path(self.root, old))
+            fs.delete(p, True)
+        return path
