@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.values import col_of, zero_if_missing
@@ -28,3 +28,8 @@ def alert_message(load: str | Column, threshold: float = ALERT_THRESHOLD_KW) ->
             f"Alert: Predicted load %s kW exceeds threshold {threshold:.1f} kW.", v_text
         ),
     ).otherwise(F.format_string("No alert. Last predicted load: %s kW.", v_text))
+
+
+def format_predictions(df: DataFrame, load: str = "predicted_load_kw", threshold: float = ALERT_THRESHOLD_KW) -> DataFrame:
+    """Add ``load_text`` and ``message`` display columns to prediction rows."""
+    return df.withColumns({"load_text": load_text(load), "message": alert_message(load, threshold)})

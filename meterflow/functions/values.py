@@ -11,8 +11,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def valid(c: str | Column) -> Column:
-    """The value as double, with NaN turned into null: null means missing."""
-    x = col_of(c).cast("double")
+    """The value as double, with NaN turned into null: null means missing.
+
+    Text that is not a number also gives null (``try_cast``), never an error.
+    """
+    x = col_of(c).try_cast("double")
     return F.when(~F.isnan(x), x)
 
 

@@ -11,6 +11,7 @@ from meterflow.functions.messages import decode_topic, encode_flags, encode_read
 from meterflow.functions.messages import decode_readings
 from meterflow.functions.timestamps import parse_timestamp
 from meterflow.operators import series
+from meterflow.operators.batches import union_batches as stack
 from meterflow.plans.history_jobs import history
 from meterflow.plans.model_jobs import registered_model
 from meterflow.functions.timestamps import ISO_TIMESTAMP_PATTERN
@@ -106,7 +107,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows and decoded live readings stacked by column name, duplicates kept."""
     hist = history(spark, data_dir).withColumns({c: F.col(c).cast("double") for c in FLAGS})
     live = _readings(spark, data_dir).select("kafka_offset", "meter_key", "ts", *FEATURES)
-    stacked = hist.unionByName(live, allowMissingColumns=True)
+    stacked = stack(hist, live)
     return stacked.select("reading_id", "meter_id", "kafka_offset", "meter_key", "ts", *FEATURES, LABEL)
 
 

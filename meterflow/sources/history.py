@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,19 +60,22 @@ def write_report(df: DataFrame, path: str, header: bool = False) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", str(header).lower()).csv(path)
 
 
-def read_with_fallback(spark: SparkSession, primary: str, fallback: str) -> tuple[DataFrame, str]:
-    """Read the Parquet table at ``primary``, or the raw table at ``fallback`` when
+def read_with_fallback(
+    spark: SparkSession, primary: str, fallback: str, fallback_format: str = "parquet"
+) -> tuple[DataFrame, str]:
+    """Read the Parquet table at ``primary``, or the raw history at ``fallback`` when
     ``primary`` does not exist.
 
     Only a missing path triggers the fallback; an existing but unreadable table is an
-    error. Returns the DataFrame and which source was used ('cleaned' or 'raw').
+    error. The raw history is a Parquet table or, with ``fallback_format="csv"``, a
+    CSV export read with the declared history schema. Returns the DataFrame and which
+    source was used ('cleaned' or 'raw').
     """
     if path_exists(spark, primary):
         df = spark.read.parquet(primary)
         log.info("loaded cleaned history from %s", primary)
         return df, "cleaned"
     log.warning("no cleaned history at %s; reading raw history %s", primary, fallback)
-    try:
-        return read_table(spark, fallback), "raw"
-    except AnalysisException:
-        raise
+    if fallback_format == "csv":
+        return read_csv(spark, fallback), "raw"
+    return read_table(spark, fallback), "raw"

@@ -78,3 +78,23 @@ def read_lines_stream(spark: SparkSession, root: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return lines_of_files(reader.load(root), root)
+
+
+def read_newest_predictions(spark: SparkSession, root: str, folder: str = "predictions", n: int = 200) -> DataFrame:
+    """Typed prediction rows of the ``n`` newest prediction files under ``root``.
+
+    Lists the folder (file times only), chooses the newest files, drops any that
+    vanished since the listing, and reads them as JSON Lines; a bad line is skipped,
+    not its whole file.
+    """
+    from meterflow.operators import monitor
+    from meterflow.workspace import path_exists
+
+    chosen = [r["file_path"] for r in monitor.latest_files(list_files(spark, root), folder, n).collect()]
+    paths = [p for p in (f"{root.rstrip('/')}/{f}" for f in chosen) if path_exists(spark, p)]
+    if not paths:
+        return monitor.parse_prediction_lines(
+            spark.createDataFrame([], "file_path string, modified_at timestamp, line_no int, line string")
+        )
+    files = spark.read.format("text").option("wholetext", "true").load(paths)
+    return monitor.parse_prediction_lines(lines_of_files(files, root))

@@ -81,3 +81,22 @@ def test_display_text(spark):
     assert out[1]["m"] == "No alert. Last predicted load: 0.00 kW."
     assert out[2]["m"] == "Alert: Predicted load 12.35 kW exceeds threshold 10.0 kW."
     assert out[3]["m"] == "No alert. Last predicted load: 10.00 kW."
+
+
+def test_newest_prediction_files_are_read_whole(spark, tmp_path):
+    root = tmp_path / "out"
+    for i in range(5):
+        _write(str(root / "predictions" / f"p{i}.json"), GOOD % (i, float(i)) + "\n{bad\n", 1_700_000_000 + i)
+    _write(str(root / "predictions" / "_SUCCESS.json"), GOOD % (9, 9.0) + "\n", 1_800_000_000)
+    rows = pf.read_newest_predictions(spark, str(root), n=3).collect()
+    assert sorted(r["predicted_load_kw"] for r in rows) == [2.0, 3.0, 4.0]
+    assert pf.read_newest_predictions(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_union_batches_keeps_rows_and_fills_missing(spark):
+    from meterflow.operators.batches import union_batches
+
+    a = spark.createDataFrame([(1, 2.0), (1, 2.0)], "id int, x double")
+    b = spark.createDataFrame([("k", 3.0)], "key string, x double")
+    out = union_batches(a, b).collect()
+    assert len(out) == 3 and out[2]["id"] is None and out[0]["key"] is None
