@@ -60,11 +60,12 @@ def rising_edges(
     the hour of the time).
 
     The rows are shuffled once, by (key, bucket), and ordered within each bucket, so
-    a busy key is spread over many tasks. That pass keeps only the rows that rise
-    within their bucket and the last row of every bucket. In that small remainder,
-    ordered per key, the row just before a bucket's first row is the previous
-    non-empty bucket's last row, which settles whether a rise at a bucket edge is an
-    onset. One scan, one full shuffle, no join. Null keys form their own series.
+    a busy key is spread over many tasks. A rise after another row of the same bucket
+    is settled there. Only each bucket's first row must look across the bucket edge:
+    the first and last rows of every bucket (at most two per bucket, however busy or
+    unsteady the series) are ordered per key, where the row just before a bucket's
+    first row is the previous non-empty bucket's last row. Both parts read the same
+    shuffle output; there is no join. Null keys form their own series.
 
     ``initial`` (key columns and a boolean ``_initial``) gives the flag before the
     first row of a series, as kept by a stream between batches; otherwise a series
@@ -77,21 +78,23 @@ def rising_edges(
         F.lag(flag).over(within).alias("_prev"),
         F.lead(F.lit(True)).over(within).isNull().alias("_is_last"),
     )
-    rises = F.col(flag) & ~F.coalesce(F.col("_prev"), F.lit(False))
-    kept = marked.where(rises | F.col("_is_last"))
+    first_row = F.col("_prev").isNull()
+    inner = marked.where(~first_row & F.col(flag) & ~F.col("_prev"))
+    edges = marked.where(first_row | F.col("_is_last"))
     per_key = Window.partitionBy(*keys).orderBy("_bucket", *order)
-    kept = kept.withColumn("_before", F.lag(flag).over(per_key))
+    edges = edges.withColumn("_before", F.lag(flag).over(per_key))
     if initial is not None:
         if keys:
-            kept = _null_safe_join(kept, initial.select(*keys, "_initial"), list(keys))
+            edges = _null_safe_join(edges, initial.select(*keys, "_initial"), list(keys))
         else:
             first = initial.first()
-            kept = kept.withColumn("_initial", F.lit(bool(first["_initial"]) if first else None))
+            edges = edges.withColumn("_initial", F.lit(bool(first["_initial"]) if first else None))
     else:
-        kept = kept.withColumn("_initial", F.lit(None).cast("boolean"))
-    edge_prev = F.coalesce(F.col("_before"), F.col("_initial"), F.lit(False))
-    onset = rises & (F.col("_prev").isNotNull() | ~edge_prev)
-    return kept.where(onset).drop("_bucket", "_prev", "_is_last", "_before", "_initial")
+        edges = edges.withColumn("_initial", F.lit(None).cast("boolean"))
+    before = F.coalesce(F.col("_before"), F.col("_initial"), F.lit(False))
+    at_edge = edges.where(first_row & F.col(flag) & ~before)
+    helpers = ["_bucket", "_prev", "_is_last"]
+    return inner.drop(*helpers).unionByName(at_edge.drop(*helpers, "_before", "_initial"))
 
 
 def alert_onsets(

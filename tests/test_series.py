@@ -94,3 +94,14 @@ def test_number_rows_matches_sorted_order(spark):
     got = {r["id"]: r["position"] for r in out}
     order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
     assert [got[r[1]] for r in order] == list(range(1, 2001))
+
+
+def test_unsteady_series_across_many_hours(spark):
+    rows = []
+    for i in range(400):
+        key = "hot" if i % 5 else None
+        load = 11.0 if (i // 3) % 2 else 9.0
+        rows.append((key, T0 + dt.timedelta(minutes=7 * i), i, load))
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, rid int, load double")
+    got = sorted(r["rid"] for r in series.alert_onsets(df, "ts", "load", keys=["k"], tiebreak=["rid"]).collect())
+    assert got == sorted(r[2] for r in _onsets_brute(rows))
