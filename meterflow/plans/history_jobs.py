@@ -284,7 +284,7 @@ def explore_history(
     when it exists (undoing its standardizing with the saved statistics), and the raw
     history otherwise; logs which was used. Side outputs under ``out_dir``: the
     summary of every measured column, the correlations of power with five factors,
-    and each profile as a headerless CSV folder.
+    and each profile as a headerless CSV folder (``profiles/profile=hour`` and so on).
     """
     out_dir = out_dir or work_dir(spark, "explore_history")
     cleaned_dir = cleaned_dir or work_dir(spark, "cleaned_history")
@@ -309,11 +309,10 @@ def explore_history(
     write_report(side.select(F.inline("correlations")), f"{out_dir}/correlations", header=True)
     side.unpersist()
     result = profiles.load_profiles(df).persist()
-    for name in ("hour", "weekday", "month"):
-        write_report(
-            result.where(F.col("profile") == name).select("bucket", "avg_load_kw").orderBy("bucket"),
-            f"{out_dir}/{name}_load",
-        )
+    # One write: a headerless CSV folder per profile (profile=hour, =weekday, =month).
+    result.repartition("profile").sortWithinPartitions("bucket").write.mode("overwrite").partitionBy(
+        "profile"
+    ).csv(f"{out_dir}/profiles")
     return result
 
 
