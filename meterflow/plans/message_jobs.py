@@ -155,6 +155,19 @@ def message_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return onsets.select("meter_key", "ts", "kafka_offset", "predicted_load_kw")
 
 
+def scored_meter_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current alert state of each meter from its newest scored live message.
+
+    The per-meter form of the monitor's alert status: for every meter key (messages
+    without a key form one series) the newest message with a parsed time, ties broken
+    by the higher offset; ``active`` when its predicted load is above 10 kW.
+    """
+    scored = score_messages_batch(spark, data_dir)
+    return series.alert_status(
+        scored, "ts", "predicted_load_kw", keys=["meter_key"], tiebreak=["kafka_offset"]
+    )
+
+
 def _decoded_cte() -> str:
     """SQL common table expression ``d``: topic records decoded as by ``decode_topic``."""
     fields = ("ts",) + FEATURES

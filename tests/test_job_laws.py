@@ -154,3 +154,16 @@ def test_approx_quantiles_within_rank_bounds(spark, small):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == r[name]]
             assert any(abs(rk - target) <= 0.01 * n + 1 for rk in ranks), (r, q)
+
+
+def test_scored_meter_alert_status_uses_newest_message(spark, small):
+    scored = mj.score_messages_batch(spark, small).where("ts IS NOT NULL").toPandas()
+    scored = scored.sort_values(["ts", "kafka_offset"])
+    newest = scored.groupby(scored["meter_key"].fillna("<none>")).tail(1)
+    got = {(r["meter_key"] or "<none>"): r for r in mj.scored_meter_alert_status(spark, small).collect()}
+    assert len(got) == len(newest)
+    for _, row in newest.iterrows():
+        r = got[row["meter_key"] if row["meter_key"] is not None else "<none>"]
+        v = 0.0 if row["predicted_load_kw"] != row["predicted_load_kw"] else row["predicted_load_kw"]
+        assert r["last_value"] == pytest.approx(v) and r["active"] == (v > 10.0)
+        assert r["updated_at"] == row["ts"].to_pydatetime()
