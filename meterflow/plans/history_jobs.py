@@ -19,7 +19,7 @@ from meterflow.functions.electrical import derive_grid_supply, derive_power, der
 from meterflow.functions.values import valid
 from meterflow.operators import cleaning, profiles, series
 from meterflow.operators.cleaning import Cleaner, CleanerModel
-from meterflow.schema import MEASURED, table_path
+from meterflow.schema import HISTORY_SCHEMA, MEASURED, table_path
 from meterflow.sources.history import read_table, read_with_fallback, write_parquet, write_report
 from meterflow.workspace import work_dir
 
@@ -28,8 +28,9 @@ log = logging.getLogger(__name__)
 HISTORY = "grid_history"
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, HISTORY))
+def history(spark: SparkSession, data_dir: str, declared: bool = True) -> DataFrame:
+    """The reading history, read with its declared schema (or the files' own)."""
+    return read_table(spark, table_path(data_dir, HISTORY), HISTORY_SCHEMA if declared else None)
 
 
 def _measured(df: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _cols(template: str, sep: str = ",\n       ") -> str:
 
 def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured numeric columns of the history in schema order, identifiers excluded."""
-    cols = cleaning.numeric_columns(history(spark, data_dir))
+    cols = cleaning.numeric_columns(history(spark, data_dir, declared=False))
     return spark.createDataFrame(
         [(i + 1, c) for i, c in enumerate(cols)], "position int, column_name string"
     )

@@ -29,7 +29,7 @@ def _is_test() -> F.Column:
 
 def resolve_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label column (position 0) and the feature columns (1, 2, …) for training."""
-    label, features = lm.resolve_target(history(spark, data_dir))
+    label, features = lm.resolve_target(history(spark, data_dir, declared=False))
     rows = [("label", 0, label)] + [("feature", i + 1, c) for i, c in enumerate(features)]
     return spark.createDataFrame(rows, "role string, position int, column_name string")
 

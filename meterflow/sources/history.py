@@ -24,9 +24,13 @@ CSV_OPTIONS = {
 }
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table; filters and column choices are pushed into the scan."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A Parquet table, with a declared schema when one is given (else the files').
+
+    Filters and column choices are pushed into the scan.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = HISTORY_SCHEMA) -> DataFrame:

@@ -43,7 +43,7 @@ def read_topic(spark: SparkSession, source: dict[str, str] | str) -> DataFrame:
     """The topic as a batch: Kafka options (a dict) or the path of a landed table."""
     if isinstance(source, dict):
         return _from_kafka(spark.read.format("kafka").options(**source).load())
-    return spark.read.parquet(source).select(*TOPIC_COLUMNS)
+    return spark.read.schema(TOPIC_SCHEMA).parquet(source).select(*TOPIC_COLUMNS)
 
 
 def read_topic_stream(
