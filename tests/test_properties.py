@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -50,7 +50,7 @@ _texts = st.one_of(
 )
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(_texts, min_size=300, max_size=300))
 def test_parse_timestamp_matches_strict_python_parse(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
@@ -59,7 +59,7 @@ def test_parse_timestamp_matches_strict_python_parse(spark, texts):
         assert got[i] == _python_parse(t), t
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.one_of(st.none(), st.floats(allow_infinity=False), st.integers(-10**6, 10**6).map(lambda n: n / 1000)), min_size=200, max_size=200))
 def test_valid_and_load_text(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
