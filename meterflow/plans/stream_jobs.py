@@ -21,7 +21,7 @@ from meterflow.schema import FEATURES, HISTORY_SCHEMA, PREDICTION_LINES_SCHEMA,
 from meterflow.sources.topic import read_topic_stream, stream_table
 from meterflow.streaming import alerts, archive, monitor_view, profile
 from meterflow.streaming.scoring import score_messages, write_predictions
-from meterflow.sources.partitioning import spread
+from meterflow.sources.partitioning import SMALL_INPUT_SPLITS, spread
 from meterflow.workspace import is_file, work_dir
 
 ONCE = {"availableNow": True}
@@ -47,7 +47,7 @@ def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "meter_topic")
     stream = read_topic_stream(spark, path)
     if is_file(spark, path):
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+        stream = stream.repartition(min(spark.sparkContext.defaultParallelism, SMALL_INPUT_SPLITS))
     return stream
 
 

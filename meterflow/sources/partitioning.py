@@ -1,20 +1,24 @@
-"""Spreading small inputs over all cores."""
+"""Spreading small inputs over more cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Inputs read in fewer splits than this (at most the default parallelism) are spread.
+SMALL_INPUT_SPLITS = 64
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch DataFrame over at least ``min_partitions`` tasks.
+    """Spread a batch DataFrame that arrives in very few partitions.
 
     A small table stored as a single Parquet row group is read by one task; for
-    CPU-heavy row work such as JSON parsing that leaves the other cores idle. Such
-    input is redistributed round-robin (a shuffle of a small input); input that
-    already arrives in enough partitions, as any large table does, passes through
-    with no shuffle. ``min_partitions`` defaults to the default parallelism.
+    CPU-heavy row work such as JSON parsing that leaves the other cores idle. Input
+    read in fewer than ``min_partitions`` splits is redistributed round-robin into
+    that many partitions (a shuffle of a small input). ``min_partitions`` defaults to
+    the default parallelism, capped at 64, so a large table, which arrives in many
+    splits, passes through with no shuffle even on a very large cluster.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_SPLITS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
