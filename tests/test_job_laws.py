@@ -167,3 +167,28 @@ def test_scored_meter_alert_status_uses_newest_message(spark, small):
         v = 0.0 if row["predicted_load_kw"] != row["predicted_load_kw"] else row["predicted_load_kw"]
         assert r["last_value"] == pytest.approx(v) and r["active"] == (v > 10.0)
         assert r["updated_at"] == row["ts"].to_pydatetime()
+
+
+def test_explore_uses_the_cleaned_table_when_present(spark, small, tmp_path):
+    cleaned = str(tmp_path / "cleaned")
+    hj.clean_history(spark, small, out_dir=cleaned)
+    from_cleaned = {(r["profile"], r["bucket"]): r["avg_load_kw"]
+                    for r in hj.explore_history(spark, small, cleaned_dir=cleaned, out_dir=str(tmp_path / "a")).collect()}
+    from_raw = {(r["profile"], r["bucket"]): r["avg_load_kw"]
+                for r in hj.explore_history(spark, small, cleaned_dir=str(tmp_path / "none"), out_dir=str(tmp_path / "b")).collect()}
+    assert from_cleaned.keys() == from_raw.keys()
+    for k, v in from_raw.items():
+        assert from_cleaned[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+    written = spark.read.csv(str(tmp_path / "b" / "profiles")).where("profile = 'hour'").count()
+    assert written == sum(1 for p, _ in from_raw if p == "hour")
+
+
+def test_kafka_options():
+    from meterflow.sources.topic import kafka_options
+
+    assert kafka_options("broker:9092", "readings", starting="earliest") == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "readings",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+    }
