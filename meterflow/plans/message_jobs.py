@@ -131,7 +131,8 @@ def publish_readings(spark: SparkSession, data_dir: str, sink: dict | str | None
 def encode_decode_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows encoded as messages and decoded again."""
     messages = encode_history(spread(history(spark, data_dir)))
-    decoded = encode_flags(decode_readings(messages.withColumn("value", F.col("value").cast("binary")), "value", keep=("reading_id", "msg_key")))
+    as_bytes = messages.withColumn("value", F.col("value").cast("binary"))
+    decoded = encode_flags(decode_readings(as_bytes, "value", keep=("reading_id", "msg_key")))
     return decoded.select(
         "reading_id",
         F.col("msg_key").alias("meter_key"),

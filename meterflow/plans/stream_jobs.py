@@ -71,8 +71,9 @@ def score_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Score every live message with the trained model; append JSON predictions.
 
     Loads the registered model for this history (training and registering it as
-    ``train_load_model`` does when there is none), checking its feature names; scores the topic stream and appends the predictions under
-    ``out_dir/predictions`` with a checkpoint. Returns the predictions written.
+    ``train_load_model`` does when there is none), checking its feature names;
+    scores the topic stream and appends the predictions under ``out_dir/predictions``
+    with a checkpoint. Returns the predictions written.
     """
     out_dir = out_dir or work_dir(spark, "score_stream")
     model = registered_model(spark, data_dir)
