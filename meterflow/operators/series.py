@@ -146,6 +146,17 @@ def alert_status(
     )
 
 
+def time_order(ts: str, text: str, tiebreak: Sequence[str] = ()) -> list[Column]:
+    """Sort order by parsed time, unparseable (null) times last, then by the original
+    text (null last), then by ``tiebreak`` columns."""
+    return [F.col(ts).asc_nulls_last(), F.col(text).asc_nulls_last(), *[F.col(c).asc() for c in tiebreak]]
+
+
+def sort_by_time(df: DataFrame, ts: str, text: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Rows in :func:`time_order`, keeping the original text (a range-partitioned sort)."""
+    return df.orderBy(*time_order(ts, text, tiebreak))
+
+
 def latest_n(df: DataFrame, order: Sequence[str], n: int, position: str = "position") -> DataFrame:
     """The newest ``n`` rows by ``order``, numbered 1 (oldest kept) to n (newest).
 
