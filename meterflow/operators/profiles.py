@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.values import valid
+from meterflow.functions.values import clamp, valid
 
 CALENDAR_BUCKETS = {
     "hour": F.hour,
@@ -129,7 +129,8 @@ def _pair_corr(x: Column, y: Column) -> tuple[Column, Column]:
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
     r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-    r = F.when(F.count(xs) >= 2, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    # Clamp rounding excess into [-1, 1]; a null r stays null.
+    r = F.when(F.count(xs) >= 2, clamp(r, -1.0, 1.0))
     return r, F.count(xs)
 
 

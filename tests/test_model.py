@@ -88,3 +88,28 @@ def test_resolve_target(spark):
     assert lm.resolve_target(df2) == ("z", ["a"])
     with pytest.raises(ValueError):
         lm.resolve_target(spark.createDataFrame([(1, 2.0)], "reading_id bigint, z double"))
+
+
+def test_scoring_fills_a_missing_field_with_the_training_mean(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from meterflow.schema import FEATURES, TOPIC_SCHEMA
+    from meterflow.streaming.scoring import score_messages
+
+    rows = [tuple(float(i % 9 + j) for j in range(len(FEATURES))) + (float(i),) for i in range(40)]
+    train = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", load_kw double")
+    model = lm.fit_load_model(train, FEATURES, "load_kw", clean=True)
+    mean_temp = train.agg(F.avg("temperature_c")).first()[0]
+    # Messages made up for the test: the same reading with and without a temperature.
+    full = {"Timestamp": "2026-01-05T00:00:00", "Voltage (V)": 3.0, "Temperature (°C)": mean_temp}
+    missing = {"Timestamp": "2026-01-05T00:00:01", "Voltage (V)": 3.0}
+    topic = spark.createDataFrame(
+        [(1, 0, None, None, json.dumps(full).encode()), (2, 0, None, None, json.dumps(missing).encode())], TOPIC_SCHEMA
+    )
+    by_mean = {r["kafka_offset"]: r["predicted_load_kw"] for r in score_messages(topic, model).collect()}
+    by_zero = {r["kafka_offset"]: r for r in score_messages(topic, model, fill="zero").collect()}
+    assert by_mean[2] == pytest.approx(by_mean[1])
+    assert by_zero[2]["predicted_load_kw"] != pytest.approx(by_mean[2])
+    assert by_zero[2]["temperature_c"] == 0.0
