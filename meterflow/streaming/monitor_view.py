@@ -37,9 +37,8 @@ def merge_into_view(
     target = snapshots.snapshot_path(view_dir, batch_id)
     if snapshots.is_committed(spark, target):
         return
+    # An empty batch rewrites the previous view as it was; the batch is parsed once.
     rows = monitor.read_prediction_lines(spread(lines), folder).where(F.col("ts").isNotNull())
-    if rows.isEmpty():
-        return
     new = rows.select(*VIEW_COLUMNS)
     previous = snapshots.latest_before(spark, view_dir, batch_id)
     if previous is not None:
