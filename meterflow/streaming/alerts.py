@@ -94,8 +94,12 @@ def alert_stream(
     state_log = snapshots.SnapshotLog(spark, f"{root}/state")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        alert_step(spark, rows, batch_id, root, ts, load, keys, tiebreak, threshold, state_log)
+        # The batch feeds two writes (onsets and state); keep it for the second one.
+        rows = (prepare(batch) if prepare else batch).persist()
+        try:
+            alert_step(spark, rows, batch_id, root, ts, load, keys, tiebreak, threshold, state_log)
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if trigger:
