@@ -119,8 +119,13 @@ def train_model(
 
 
 def train_load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the scoring model; report train/test sizes, RMSE and R² in kW."""
+    """Train and save the scoring model; report train/test sizes, RMSE and R² in kW.
+
+    The model is also registered for this history (see :func:`registered_model`)
+    when none is, so the scoring jobs use it instead of training again.
+    """
     model, labelled, _ = train_model(spark, data_dir, out_dir)
+    register_model(spark, data_dir, model)
     scored = lm.predict_load(labelled, model)
     test = F.col("is_test")
     err2 = F.pow(F.col(LABEL) - F.col(lm.PREDICTION), 2)
@@ -138,6 +143,19 @@ def train_load_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 
+def _registry_folder(spark: SparkSession, data_dir: str) -> str:
+    key = fingerprint(spark, table_path(data_dir, "grid_history"))
+    return f"{checkpoint_root(spark)}/model-registry/{key}"
+
+
+def register_model(spark: SparkSession, data_dir: str, model: PipelineModel) -> None:
+    """Register a scoring model trained on the history in ``data_dir``, unless one is."""
+    folder = _registry_folder(spark, data_dir)
+    if not path_exists(spark, f"{folder}/_REGISTERED"):
+        lm.save_model(model, f"{folder}/model", overwrite=True)
+        mark_done(spark, folder)
+
+
 def registered_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The scoring model for the history in ``data_dir``, trained once and reused.
 
@@ -147,7 +165,7 @@ def registered_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     :func:`train_load_model`, saved and registered. Rewriting the history changes the
     key, so a stale model is never used.
     """
-    folder = f"{checkpoint_root(spark)}/model-registry/{fingerprint(spark, table_path(data_dir, 'grid_history'))}"
+    folder = _registry_folder(spark, data_dir)
     if path_exists(spark, f"{folder}/_REGISTERED"):
         return lm.load_model(f"{folder}/model", FEATURES)
     _, _, model_path = train_model(spark, data_dir, folder, overwrite=True)
