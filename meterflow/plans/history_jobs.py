@@ -474,3 +474,31 @@ SELECT reading_id,
        {_round(f"CASE WHEN {_v('power_kw')} - {_v('solar_kw')} - {_v('wind_kw')} < 0 THEN 0.0 ELSE {_v('power_kw')} - {_v('solar_kw')} - {_v('wind_kw')} END", 2)} AS derived_grid_kw
 FROM grid_history
 """
+
+
+NUMERIC_COLUMNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position, column_name
+FROM information_schema.columns
+WHERE table_name = 'grid_history'
+  AND data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE')
+  AND column_name NOT IN ('reading_id', 'meter_id')
+"""
+
+
+def _clean_history_sql() -> str:
+    cols = []
+    for c in MEASURED:
+        st = f"(SELECT {{f}} FROM st WHERE column_name = '{c}')"
+        fill = f"coalesce({_v(c)}, {st.format(f='fill_value')})"
+        capped = (
+            f"CASE WHEN {st.format(f='cap_low')} IS NULL THEN {fill} "
+            f"ELSE least(greatest({fill}, {st.format(f='cap_low')}), {st.format(f='cap_high')}) END"
+        )
+        cols.append(f"({capped} - {st.format(f='scale_mean')}) / {st.format(f='scale_stddev')} AS {c}")
+    return f"""WITH st AS ({CLEANER_STATISTICS_SQL})
+SELECT reading_id, meter_id, ts,
+       {", ".join(cols)}
+FROM grid_history"""
+
+
+CLEAN_HISTORY_SQL = _clean_history_sql()

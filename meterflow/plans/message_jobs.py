@@ -241,3 +241,15 @@ STREAM_HOURLY_LOAD_SQL = f"""WITH {DECODED_CTE}
 SELECT CAST(hour(ts) AS INTEGER) AS hour_of_day, count(*) AS messages,
        avg(CASE WHEN isnan(power_kw) THEN NULL ELSE power_kw END) AS avg_power_kw
 FROM d WHERE NOT corrupt AND ts IS NOT NULL GROUP BY 1"""
+
+# Decoding the encoded history gives back every value (null and NaN as missing,
+# missing flags as 0.0), the time to the microsecond, and the meter's key.
+ENCODE_DECODE_ROUNDTRIP_SQL = (
+    "SELECT reading_id, 'MTR-' || CAST(meter_id AS VARCHAR) AS meter_key, ts, "
+    + ", ".join(
+        f"CAST(coalesce({c}, 0) AS DOUBLE) AS {c}" if c in FLAGS
+        else f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+        for c in FEATURES
+    )
+    + " FROM grid_history"
+)

@@ -171,3 +171,20 @@ def registered_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     _, _, model_path = train_model(spark, data_dir, folder, overwrite=True)
     mark_done(spark, folder)
     return lm.load_model(model_path, FEATURES)
+
+
+RESOLVE_TARGET_SQL = """
+WITH cols AS (SELECT column_name, ordinal_position, data_type FROM information_schema.columns
+              WHERE table_name = 'grid_history'),
+label AS (SELECT coalesce(
+            (SELECT column_name FROM cols
+             WHERE column_name IN ('target', 'Global_active_power', 'global_active_power', 'consumption', 'load')
+             ORDER BY list_position(['target', 'Global_active_power', 'global_active_power', 'consumption', 'load'],
+                                    column_name) LIMIT 1),
+            (SELECT column_name FROM cols ORDER BY ordinal_position DESC LIMIT 1)) AS name)
+SELECT 'label' AS role, 0 AS position, name AS column_name FROM label
+UNION ALL
+SELECT 'feature', CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER), column_name FROM cols
+WHERE data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE')
+  AND column_name NOT IN ('reading_id', 'meter_id') AND column_name <> (SELECT name FROM label)
+"""

@@ -155,3 +155,7 @@ def stream_hourly_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     run_to_end(query)
     return profile.read_profile(spark, f"{out_dir}/profile")
+
+
+# The archive holds every record once, with its bytes as received.
+ARCHIVE_STREAM_SQL = "SELECT kafka_offset, value FROM meter_topic"
