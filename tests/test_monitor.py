@@ -36,6 +36,7 @@ def test_missing_folder_lists_nothing(spark, tmp_path):
 
 
 def test_json_lines_skip_bad_lines_and_expand_arrays(spark, tmp_path):
+    # Prediction lines made up for the test, some deliberately malformed.
     root = tmp_path / "out"
     lines = [
         GOOD % (1, 1.0),
@@ -84,6 +85,7 @@ def test_display_text(spark):
 
 
 def test_newest_prediction_files_are_read_whole(spark, tmp_path):
+    # Files made up for the test; each has one malformed line.
     root = tmp_path / "out"
     for i in range(5):
         _write(str(root / "predictions" / f"p{i}.json"), GOOD % (i, float(i)) + "\n{bad\n", 1_700_000_000 + i)

@@ -31,6 +31,7 @@ def test_fallback_only_on_missing_path(spark, small, tmp_path):
     assert load_with_fallback(spark, str(cleaned), raw).first().asDict() == {"source": "cleaned", "rows": 10}
     broken = tmp_path / "broken"
     broken.mkdir()
+    # A deliberately corrupt Parquet file, made up for the test.
     (broken / "part-0.parquet").write_bytes(b"not parquet")
     with pytest.raises(Exception):
         read_with_fallback(spark, str(broken), raw)[0].count()

@@ -37,6 +37,7 @@ def _land(spark, folder, start, count, extra=()):
 
 def test_archive_writes_at_most_twenty_per_file_and_survives_restart(spark, tmp_path):
     topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "archive"), str(tmp_path / "ckpt")
+    # A corrupt record made up for the test: broken JSON, a line break, invalid UTF-8.
     bad = [(1000, 0, T0, None, b"{bad\n\xff")]
     _land(spark, topic, 0, 44, extra=bad)
     q = archive.archive_stream(read_topic_stream(spark, topic), out, ckpt, 20, ONCE)
