@@ -160,7 +160,7 @@ def clean_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     cleaned = model.transform(raw).select(
         "reading_id", "meter_id", "ts", *[F.col(c).cast("double").alias(c) for c in MEASURED]
     )
-    write_parquet(cleaned, f"{out_dir}/table")
+    write_parquet(cleaned, f"{out_dir}/table", replace=True)
     model.write().overwrite().save(f"{out_dir}/cleaner")
     result = spark.read.parquet(f"{out_dir}/table")
     log.info("cleaned %d rows", result.count())

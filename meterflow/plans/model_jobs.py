@@ -113,6 +113,7 @@ def train_model(
     write_parquet(
         cleaned_train.select("reading_id", "meter_id", "ts", *[F.col(f"{c}_clean").alias(c) for c in FEATURES], LABEL),
         f"{out_dir}/training",
+        replace=overwrite,
     )
     lm.save_model(model, f"{out_dir}/model", overwrite=overwrite)
     return model, labelled, f"{out_dir}/model"

@@ -44,24 +44,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = HISTO
     return reader.schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write a CSV folder in the export layout, replacing earlier output.
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
 
-    Timestamps keep their microseconds and null is written as an empty field.
+
+def write_csv(df: DataFrame, path: str, header: bool = True, replace: bool = False) -> None:
+    """Write a CSV folder in the export layout.
+
+    Timestamps keep their microseconds and null is written as an empty field. An
+    existing folder is an error unless ``replace`` is set.
     """
     opts = dict(CSV_OPTIONS, header=str(header).lower(), timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     opts.pop("mode")
-    df.write.mode("overwrite").options(**opts).csv(path)
+    df.write.mode(_mode(replace)).options(**opts).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a Parquet table, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a Parquet table; an existing one is an error unless ``replace`` is set."""
+    df.write.mode(_mode(replace)).parquet(path)
 
 
-def write_report(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write a small report as one CSV folder (no header by default), replacing it."""
-    df.coalesce(1).write.mode("overwrite").option("header", str(header).lower()).csv(path)
+def write_report(df: DataFrame, path: str, header: bool = False, replace: bool = True) -> None:
+    """Write a small report as one CSV folder (no header by default), replacing an
+    earlier report at ``path`` unless ``replace`` is false."""
+    df.coalesce(1).write.mode(_mode(replace)).option("header", str(header).lower()).csv(path)
 
 
 def read_with_fallback(

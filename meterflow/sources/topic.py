@@ -81,4 +81,4 @@ def publish(messages: DataFrame, sink: dict[str, str] | str) -> None:
     if isinstance(sink, dict):
         messages.select("key", "value").write.format("kafka").options(**sink).save()
     else:
-        messages.select(F.col("value").cast("string")).write.mode("overwrite").text(sink)
+        messages.select(F.col("value").cast("string")).write.text(sink)
