@@ -2,8 +2,9 @@
 
 A series is the rows of one key (a meter, or the whole table when ``keys`` is
 empty) in time order. Nothing here sorts a whole series in one task: ordered work is
-split into time buckets per key, and what crosses a bucket edge is carried in from a
-small per-bucket aggregate.
+split into time buckets per key, and what crosses a bucket edge is settled from the
+first and last row of each bucket only. Latest-row and top-n operators reduce inside
+each task before any shuffle.
 """
 
 from __future__ import annotations
