@@ -169,6 +169,29 @@ def scored_meter_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATE_AFTER_SECONDS = 60
+
+
+def late_message_report(spark: SparkSession, data_dir: str, late_after_s: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per hour of receipt: how many readings arrived late, early, and the worst delay.
+
+    Over non-corrupt records with a parsed time, delay = receive time − reading time
+    in whole seconds (the reading time is UTC). ``late`` counts delays above
+    ``late_after_s``, ``ahead`` counts readings stamped after their receipt. The report
+    sizes how long a stream must wait for stragglers. One partial aggregate.
+    """
+    readings = decode_topic(topic(spark, data_dir)).where(~F.col("corrupt") & F.col("ts").isNotNull())
+    received = F.unix_timestamp("received_at")
+    delay = received - F.unix_timestamp("ts")
+    hour = F.timestamp_seconds(F.floor(received / 3600) * 3600).alias("receive_hour")
+    return readings.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(delay > late_after_s, 1)).alias("late"),
+        F.count(F.when(delay < 0, 1)).alias("ahead"),
+        F.max(delay).alias("max_delay_s"),
+    )
+
+
 def _decoded_cte() -> str:
     """SQL common table expression ``d``: topic records decoded as by ``decode_topic``."""
     fields = ("ts",) + FEATURES
@@ -253,3 +276,12 @@ ENCODE_DECODE_ROUNDTRIP_SQL = (
     )
     + " FROM grid_history"
 )
+
+LATE_MESSAGE_REPORT_SQL = f"""WITH {DECODED_CTE},
+x AS (SELECT CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT) AS r,
+             CAST(floor(epoch_us(received_at) / 1000000) AS BIGINT) - CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS delay
+      FROM d WHERE NOT corrupt AND ts IS NOT NULL)
+SELECT to_timestamp(CAST(floor(r / 3600) * 3600 AS BIGINT)) AS receive_hour, count(*) AS messages,
+       count(*) FILTER (WHERE delay > {LATE_AFTER_SECONDS}) AS late, count(*) FILTER (WHERE delay < 0) AS ahead,
+       max(delay) AS max_delay_s
+FROM x GROUP BY 1"""
