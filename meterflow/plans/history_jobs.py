@@ -209,10 +209,11 @@ SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
 
 
 def _profile_job(spark, data_dir, fn, name, out_dir):
+    """Compute a profile once, write it as a headerless CSV, return what was written."""
     result = fn(history(spark, data_dir))
     path = f"{out_dir or work_dir(spark, name)}"
     write_report(result, path)
-    return result
+    return spark.read.schema(result.schema).csv(path)
 
 
 def hourly_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
