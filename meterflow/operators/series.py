@@ -99,6 +99,38 @@ def rising_edges(
     return inner.drop(*helpers).unionByName(at_edge.drop(*helpers, "_before", "_initial"))
 
 
+def next_in_series(
+    df: DataFrame,
+    ts: str,
+    keys: Sequence[str],
+    tiebreak: Sequence[str],
+    bucket: Column,
+    output: str = "next_ts",
+) -> DataFrame:
+    """Add the time of the next row of the same series (null for the series' last row).
+
+    Rows are shuffled once, by (key, bucket), and ordered within each bucket; only
+    the last row of each bucket looks across the bucket edge, through the first and
+    last rows of every bucket ordered per key (two rows per bucket). Both parts read
+    the same shuffle output. ``bucket`` must not decrease along (ts, tiebreak).
+    """
+    order = [ts, *tiebreak]
+    staged = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    marked = staged.select(
+        "*",
+        F.lead(ts).over(within).alias("_next"),
+        F.lag(F.lit(True)).over(within).isNull().alias("_is_first"),
+    )
+    last_row = F.col("_next").isNull() & F.lit(True)
+    inner = marked.where(F.col("_next").isNotNull()).withColumn(output, F.col("_next"))
+    edges = marked.where(F.col("_is_first") | F.col("_next").isNull())
+    per_key = Window.partitionBy(*keys).orderBy("_bucket", *order)
+    crossing = edges.withColumn(output, F.lead(ts).over(per_key)).where(last_row)
+    helpers = ["_bucket", "_next", "_is_first"]
+    return inner.drop(*helpers).unionByName(crossing.drop(*helpers))
+
+
 def alert_onsets(
     df: DataFrame,
     ts: str,

@@ -437,6 +437,42 @@ SELECT meter_id, reading_id, ts, load_kw FROM l WHERE act AND NOT coalesce(prev,
 """
 
 
+# Longest interval a reading's power is held for when integrating energy, seconds.
+MAX_GAP_SECONDS = 3600
+
+
+def meter_daily_energy(spark: SparkSession, data_dir: str, max_gap_s: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Energy per meter and calendar day, in kWh: the billing view of the history.
+
+    Each reading's power is held until the meter's next reading, for at most
+    ``max_gap_s`` seconds (a longer silence is not billed at the last power); the
+    energy is counted on the day of the reading. Readings without a usable power
+    value, and each meter's last reading, add nothing. Rows with a null time are
+    ignored. The next reading is found with one shuffle by (meter, day), so a busy
+    meter is spread over its days.
+    """
+    df = history(spark, data_dir).where(F.col("ts").isNotNull()).select("meter_id", "reading_id", "ts", "power_kw")
+    paired = series.next_in_series(df, "ts", ["meter_id"], ["reading_id"], F.date_trunc("day", F.col("ts")))
+    gap_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("next_ts"))
+    # least() skips nulls, so a last reading (no next time) is guarded explicitly.
+    held_h = F.when(gap_us.isNotNull(), F.least(gap_us, F.lit(max_gap_s * 1_000_000)) / 3.6e9)
+    energy = F.coalesce(valid("power_kw") * held_h, F.lit(0.0))
+    return paired.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(energy).alias("energy_kwh")
+    )
+
+
+METER_DAILY_ENERGY_SQL = f"""
+WITH r AS (SELECT meter_id, ts, {_v('power_kw')} AS p,
+                  lead(ts) OVER (PARTITION BY meter_id ORDER BY ts, reading_id) AS nts
+           FROM grid_history WHERE ts IS NOT NULL)
+SELECT meter_id, CAST(ts AS DATE) AS day, count(*) AS readings,
+       sum(CASE WHEN nts IS NULL OR p IS NULL THEN 0.0
+                ELSE p * least(epoch_us(nts) - epoch_us(ts), CAST({MAX_GAP_SECONDS} AS BIGINT) * 1000000) / 3.6e9 END) AS energy_kwh
+FROM r GROUP BY 1, 2
+"""
+
+
 # --- derived quantities ----------------------------------------------------
 
 

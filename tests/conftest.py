@@ -77,7 +77,7 @@ def _cell(v):
         return tuple(_cell(x) for x in v.tolist())
     import datetime as _dt
 
-    if isinstance(v, _dt.datetime):
+    if isinstance(v, (_dt.datetime, _dt.date)):
         return _cell(pd.Timestamp(v))
     return v
 

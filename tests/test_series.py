@@ -105,3 +105,18 @@ def test_unsteady_series_across_many_hours(spark):
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, rid int, load double")
     got = sorted(r["rid"] for r in series.alert_onsets(df, "ts", "load", keys=["k"], tiebreak=["rid"]).collect())
     assert got == sorted(r[2] for r in _onsets_brute(rows))
+
+
+def test_next_in_series_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(11)
+    rows = [(rng.choice([1, 2, None]), i, T0 + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 5))) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, rid int, ts timestamp_ntz")
+    got = {r["rid"]: r["next_ts"] for r in series.next_in_series(df, "ts", ["k"], ["rid"], F.date_trunc("day", "ts")).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1]))
+        for a, b in zip(ordered, ordered[1:] + [None]):
+            want[a[1]] = b[2] if b else None
+    assert got == want
