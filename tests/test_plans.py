@@ -41,3 +41,10 @@ def test_messages_are_parsed_once_after_spreading(spark, small):
 def test_newest_predictions_use_a_top_k(spark, small):
     plan = _final_plan(pj.latest_predictions(spark, small))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_daily_energy_scans_and_shuffles_the_rows_once(spark, small):
+    plan = _final_plan(hj.meter_daily_energy(spark, small))
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
+    assert "Join" not in plan
