@@ -6,6 +6,7 @@ run and every partitioning agrees on, and that keeps repeated rows on one side.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.ml import PipelineModel
@@ -13,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow import __version__
 from meterflow.operators import model as lm
 from meterflow.operators.cleaning import drop_unlabelled
 from meterflow.plans.history_jobs import history
@@ -144,9 +146,14 @@ def train_load_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 
+# Training settings that define a registered model, besides the history it saw.
+REGISTRY_SETTINGS = f"meterflow {__version__}; ridge 0.1; features {','.join(FEATURES)}; label {LABEL}"
+
+
 def _registry_folder(spark: SparkSession, data_dir: str) -> str:
-    key = fingerprint(spark, table_path(data_dir, "grid_history"))
-    return f"{checkpoint_root(spark)}/model-registry/{key}"
+    data = fingerprint(spark, table_path(data_dir, "grid_history"))
+    settings = hashlib.sha1(REGISTRY_SETTINGS.encode()).hexdigest()[:8]
+    return f"{checkpoint_root(spark)}/model-registry/{data}-{settings}"
 
 
 def register_model(spark: SparkSession, data_dir: str, model: PipelineModel) -> None:
@@ -161,7 +168,8 @@ def registered_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The scoring model for the history in ``data_dir``, trained once and reused.
 
     Models live in a registry under the checkpoint folder, keyed by the history
-    table's fingerprint (path, size, file count, last change). A registered model is
+    table's fingerprint (path, size, file count, last change) and by the training
+    settings and library version. A registered model is
     loaded (checking its feature names); otherwise one is trained as by
     :func:`train_load_model`, saved and registered. Rewriting the history changes the
     key, so a stale model is never used.
