@@ -60,6 +60,8 @@ def drop_unlabelled(df: DataFrame, label: str) -> DataFrame:
 def column_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float | None]]:
     """Row count and per-column count, mean and sample variance of valid values.
 
+    The mean of equal values is that value and their variance 0, free of rounding.
+
     One aggregate pass for any number of columns.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -69,15 +71,18 @@ def column_moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, fl
             F.count(v).alias(f"m{i}"),
             F.avg(v).alias(f"a{i}"),
             F.var_samp(v).alias(f"v{i}"),
+            F.min(v).alias(f"l{i}"),
+            F.max(v).alias(f"h{i}"),
         ]
     row = df.agg(*aggs).first()
     out: dict[str, dict[str, float | None]] = {}
     for i, c in enumerate(cols):
+        constant = row[f"m{i}"] > 1 and row[f"l{i}"] == row[f"h{i}"]
         out[c] = {
             "n": row["n"],
             "count": row[f"m{i}"],
-            "mean": row[f"a{i}"],
-            "var": row[f"v{i}"],
+            "mean": float(row[f"l{i}"]) if constant else row[f"a{i}"],
+            "var": 0.0 if constant else row[f"v{i}"],
         }
     return out
 
@@ -204,13 +209,10 @@ class Cleaner(Estimator, _CleanerParams, DefaultParamsWritable, DefaultParamsRea
         )
         if do_scale:
             capped = dataset.select(*model._capped_columns())
-            aggs = []
-            for i, c in enumerate(cols):
-                aggs += [F.avg(c).alias(f"a{i}"), F.stddev_samp(c).alias(f"s{i}")]
-            row = capped.agg(*aggs).first()
+            scale = column_moments(capped, cols)
             model._set(
-                scaleMeans=[row[f"a{i}"] for i in range(len(cols))],
-                scaleStddevs=[_spread(row[f"s{i}"]) for i in range(len(cols))],
+                scaleMeans=[scale[c]["mean"] for c in cols],
+                scaleStddevs=[_spread(_stddev(scale[c]["var"])) for c in cols],
             )
         return model
 

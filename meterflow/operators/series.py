@@ -40,20 +40,12 @@ def active_flag(load: str | Column, threshold: float = ALERT_THRESHOLD_KW) -> Co
     return zero_if_missing(load) > F.lit(threshold)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
-    joined = left.join(r, cond, "left")
-    return joined.drop(*[f"_r_{c}" for c in on])
-
-
 def rising_edges(
     df: DataFrame,
     flag: str,
     keys: Sequence[str],
     order: Sequence[str],
     bucket: Column,
-    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Rows where ``flag`` is true and the previous row of the same series is not.
 
@@ -67,11 +59,8 @@ def rising_edges(
     the first and last rows of every bucket (at most two per bucket, however busy or
     unsteady the series) are ordered per key, where the row just before a bucket's
     first row is the previous non-empty bucket's last row. Both parts read the same
-    shuffle output; there is no join. Null keys form their own series.
-
-    ``initial`` (key columns and a boolean ``_initial``) gives the flag before the
-    first row of a series, as kept by a stream between batches; otherwise a series
-    starts with the flag off.
+    shuffle output; there is no join. Null keys form their own series. A series starts
+    with the flag off.
     """
     staged = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
@@ -83,20 +72,12 @@ def rising_edges(
     first_row = F.col("_prev").isNull()
     inner = marked.where(~first_row & F.col(flag) & ~F.col("_prev"))
     edges = marked.where(first_row | F.col("_is_last"))
-    per_key = Window.partitionBy(*keys).orderBy("_bucket", *order)
+    # Equal rows may be the first and the last of a bucket: the first comes first.
+    per_key = Window.partitionBy(*keys).orderBy("_bucket", *order, F.col("_prev").isNotNull())
     edges = edges.withColumn("_before", F.lag(flag).over(per_key))
-    if initial is not None:
-        if keys:
-            edges = _null_safe_join(edges, initial.select(*keys, "_initial"), list(keys))
-        else:
-            first = initial.first()
-            edges = edges.withColumn("_initial", F.lit(bool(first["_initial"]) if first else None))
-    else:
-        edges = edges.withColumn("_initial", F.lit(None).cast("boolean"))
-    before = F.coalesce(F.col("_before"), F.col("_initial"), F.lit(False))
-    at_edge = edges.where(first_row & F.col(flag) & ~before)
+    at_edge = edges.where(first_row & F.col(flag) & ~F.coalesce(F.col("_before"), F.lit(False)))
     helpers = ["_bucket", "_prev", "_is_last"]
-    return inner.drop(*helpers).unionByName(at_edge.drop(*helpers, "_before", "_initial"))
+    return inner.drop(*helpers).unionByName(at_edge.drop(*helpers, "_before"))
 
 
 def next_in_series(
@@ -125,7 +106,7 @@ def next_in_series(
     last_row = F.col("_next").isNull() & F.lit(True)
     inner = marked.where(F.col("_next").isNotNull()).withColumn(output, F.col("_next"))
     edges = marked.where(F.col("_is_first") | F.col("_next").isNull())
-    per_key = Window.partitionBy(*keys).orderBy("_bucket", *order)
+    per_key = Window.partitionBy(*keys).orderBy("_bucket", *order, F.col("_is_first").desc())
     crossing = edges.withColumn(output, F.lead(ts).over(per_key)).where(last_row)
     helpers = ["_bucket", "_next", "_is_first"]
     return inner.drop(*helpers).unionByName(crossing.drop(*helpers))
@@ -139,7 +120,6 @@ def alert_onsets(
     tiebreak: Sequence[str] = (),
     threshold: float = ALERT_THRESHOLD_KW,
     bucket: str = "hour",
-    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Rows where the load rises above ``threshold`` after being at or below it.
 
@@ -148,7 +128,7 @@ def alert_onsets(
     Rows with a null time are ignored. ``tiebreak`` columns order rows of equal time.
     """
     rows = df.where(F.col(ts).isNotNull()).withColumn("_active", active_flag(load, threshold))
-    edges = rising_edges(rows, "_active", keys, [ts, *tiebreak], F.date_trunc(bucket, F.col(ts)), initial)
+    edges = rising_edges(rows, "_active", keys, [ts, *tiebreak], F.date_trunc(bucket, F.col(ts)))
     return edges.drop("_active")
 
 

@@ -21,7 +21,7 @@ from meterflow.operators import cleaning, profiles, series
 from meterflow.operators.cleaning import Cleaner, CleanerModel
 from meterflow.schema import HISTORY_SCHEMA, MEASURED, table_path
 from meterflow.sources.history import read_table, read_with_fallback, write_parquet, write_report
-from meterflow.workspace import work_dir
+from meterflow.workspace import path_exists, table_dir, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -153,7 +153,7 @@ def clean_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     statistics, so later jobs can undo the scaling) under ``out_dir``; logs the
     column list and row count; returns the cleaned table as written.
     """
-    out_dir = out_dir or work_dir(spark, "clean_history")
+    out_dir = out_dir or table_dir(spark, "cleaned_history", table_path(data_dir, HISTORY))
     raw = history(spark, data_dir)
     log.info("history columns: %s", raw.columns)
     model = fit_cleaner(raw)
@@ -289,8 +289,10 @@ def explore_history(
     and each profile as a headerless CSV folder (``profiles/profile=hour`` and so on).
     """
     out_dir = out_dir or work_dir(spark, "explore_history")
-    cleaned_dir = cleaned_dir or work_dir(spark, "cleaned_history")
-    df, source = read_with_fallback(spark, f"{cleaned_dir}/table", table_path(data_dir, HISTORY))
+    cleaned_dir = cleaned_dir or table_dir(spark, "cleaned_history", table_path(data_dir, HISTORY))
+    # The statistics are written last, so a table without them is not finished.
+    cleaned = f"{cleaned_dir}/table" if path_exists(spark, f"{cleaned_dir}/cleaner/metadata/_SUCCESS") else f"{cleaned_dir}/none"
+    df, source = read_with_fallback(spark, cleaned, table_path(data_dir, HISTORY))
     log.info("exploring %s history", source)
     if source == "cleaned":
         stats = {s["column_name"]: s for s in CleanerModel.load(f"{cleaned_dir}/cleaner").statistics()}
@@ -448,11 +450,11 @@ def meter_daily_energy(spark: SparkSession, data_dir: str, max_gap_s: int = MAX_
     ``max_gap_s`` seconds (a longer silence is not billed at the last power); the
     energy is counted on the day of the reading. Readings without a usable power
     value, and each meter's last reading, add nothing. Rows with a null time are
-    ignored. The next reading is found with one shuffle by (meter, day), so a busy
-    meter is spread over its days.
+    ignored. The next reading is found with one shuffle by (meter, hour), so a busy
+    meter is spread over its hours.
     """
     df = history(spark, data_dir).where(F.col("ts").isNotNull()).select("meter_id", "reading_id", "ts", "power_kw")
-    paired = series.next_in_series(df, "ts", ["meter_id"], ["reading_id"], F.date_trunc("day", F.col("ts")))
+    paired = series.next_in_series(df, "ts", ["meter_id"], ["reading_id"], F.date_trunc("hour", F.col("ts")))
     gap_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("next_ts"))
     # least() skips nulls, so a last reading (no next time) is guarded explicitly.
     held_h = F.when(gap_us.isNotNull(), F.least(gap_us, F.lit(max_gap_s * 1_000_000)) / 3.6e9)

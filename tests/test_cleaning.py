@@ -108,3 +108,10 @@ def test_select_columns(spark):
     assert cleaning.select_columns(df, ["a"], ["b", "c"]).columns == ["a", "b"]
     with pytest.raises(ValueError):
         cleaning.select_columns(df, ["c"])
+
+
+def test_constant_column_with_a_gap_is_not_scaled(spark):
+    df = spark.createDataFrame([(0.1,)] * 1000 + [(None,)], "x double")
+    cleaned, model = cleaning.clean(df, ["x"])
+    assert model.statistics()[0]["scale_stddev"] == 1.0
+    assert all(abs(r["x"]) < 1e-9 for r in cleaned.collect())

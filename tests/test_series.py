@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from meterflow.operators import series
 
 T0 = dt.datetime(2026, 1, 5, 0, 0, 0)
@@ -52,11 +54,20 @@ def test_onsets_across_buckets_and_keys_match_brute_force(spark):
     assert [(a, b, c) for a, b, c, _ in got] == [(a, b, c) for a, b, c, _ in want]
 
 
-def test_onsets_with_initial_state(spark):
-    df = spark.createDataFrame([(T0, 12.0), (T0 + dt.timedelta(hours=2), 13.0)], "ts timestamp_ntz, load double")
-    initial = spark.createDataFrame([(True,)], "_initial boolean")
-    assert series.alert_onsets(df, "ts", "load", initial=initial).count() == 0
-    assert series.alert_onsets(df, "ts", "load").count() == 1
+def test_repeated_rows_keep_onsets_and_intervals_when_sorts_spill(spark):
+    key = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    rows = [(m, T0 + dt.timedelta(hours=h, minutes=20 * k), 12.0 if h % 2 else 5.0) for m in range(5) for h in range(48) for k in range(3)]
+    df = spark.createDataFrame(rows * 2, "m int, ts timestamp_ntz, load double").repartition(3)
+    conf = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().conf()
+    conf.set(key, "17")
+    try:
+        assert series.alert_onsets(df, "ts", "load", keys=["m"]).distinct().count() == 5 * 24
+        assert series.alert_onsets(df, "ts", "load", keys=["m"]).count() == 5 * 24
+        following = series.next_in_series(df, "ts", ["m"], [], F.date_trunc("day", F.col("ts")))
+        held = following.agg(F.sum(F.timestamp_diff("SECOND", "ts", "next_ts"))).first()[0]
+        assert held == 5 * (48 * 3600 - 1200)
+    finally:
+        conf.remove(key)
 
 
 def test_alert_status_states(spark):
