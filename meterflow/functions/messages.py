@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.timestamps import format_timestamp, parse_timestamp
-from meterflow.functions.values import col_of, valid
+from meterflow.functions.values import STRICT_JSON, col_of, one_json_value, valid
 from meterflow.schema import (
     FEATURES,
     FLAG_TRUE_VALUES,
@@ -24,14 +24,8 @@ _RAW_SCHEMA = T.StructType(
     + [T.StructField("_corrupt_record", T.StringType())]
 )
 
-# Measured fields read as JSON numbers only; text gives null. The timestamp is read
-# as a number here too, only to tell a numeric timestamp from a text one.
-_NUMBER_SCHEMA = T.StructType(
-    [T.StructField(wire("ts"), T.DoubleType())]
-    + [T.StructField(wire(c), T.DoubleType()) for c in MEASURED_FEATURES]
-)
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+# Measured fields read as JSON numbers only; text gives null.
+_NUMBER_SCHEMA = T.StructType([T.StructField(wire(c), T.DoubleType()) for c in MEASURED_FEATURES])
 
 
 def message_text(value: str | Column) -> Column:
@@ -48,15 +42,18 @@ def decode_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     of a corrupt message is null. Known fields are matched by exact name (JSON escapes
     in names are decoded first) and unknown fields are ignored. The twelve measured
     fields accept JSON numbers only. The two flags keep their text: a string as is, a
-    number as written, a boolean as ``true``/``false``. ``ts_text`` is the Timestamp
+    number as text, a boolean as ``true``/``false``, a list or object gives null. ``ts_text`` is the Timestamp
     when it is a string. Columns in ``keep`` pass through.
     """
-    text = message_text(value)
-    raw = F.from_json(text, _RAW_SCHEMA, _JSON_OPTIONS)
-    num = F.from_json(text, _NUMBER_SCHEMA, _JSON_OPTIONS)
+    whole = one_json_value(message_text(value))
+    text = F.when(whole.startswith("{"), whole)
+    tree = F.try_parse_json(text)
+    kinds = [F.schema_of_variant(F.try_variant_get(tree, f'$["{wire(c)}"]', "variant")).alias(c) for c in ("ts", *FLAGS)]
+    raw = F.from_json(text, _RAW_SCHEMA, STRICT_JSON)
+    num = F.from_json(text, _NUMBER_SCHEMA, STRICT_JSON)
     # The parse runs inside a one-row generator: filters on decoded fields then stay
     # above it instead of being pushed below (where each would parse the JSON again).
-    parsed = F.inline(F.array(F.struct(raw.alias("_raw"), num.alias("_num"))))
+    parsed = F.inline(F.array(F.struct(raw.alias("_raw"), num.alias("_num"), F.struct(*kinds).alias("_kind"))))
     staged = df.select(*keep, parsed)
     present = [F.col("_raw").getField(wire(c)).isNotNull() for c in MESSAGE_FIELDS]
     any_present = present[0]
@@ -69,11 +66,11 @@ def decode_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     )
     ok = ~F.col("corrupt")
     ts_raw = F.col("_raw").getField(wire("ts"))
-    ts_num = F.col("_num").getField(wire("ts"))
-    out = [F.when(ok & ts_num.isNull(), ts_raw).alias("ts_text")]
+    out = [F.when(ok & F.col("_kind.ts").eqNullSafe("STRING"), ts_raw).alias("ts_text")]
     for c in FEATURES:
         if c in FLAGS:
-            out.append(F.when(ok, F.col("_raw").getField(wire(c))).alias(c))
+            nested = F.coalesce(F.col(f"_kind.{c}").rlike("^(OBJECT|ARRAY)"), F.lit(False))
+            out.append(F.when(ok & ~nested, F.col("_raw").getField(wire(c))).alias(c))
         else:
             out.append(F.when(ok, F.col("_num").getField(wire(c))).alias(c))
     return staged.withColumn("corrupt", F.coalesce(corrupt, F.lit(True))).select(

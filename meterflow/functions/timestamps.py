@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.values import col_of
 
 # Accepted text form: date, 'T' or one space, time, optional 1-6 digit fraction.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_timestamp(text: str | Column) -> Column:

@@ -33,3 +33,19 @@ def clamp(x: Column, low: float | None, high: float | None) -> Column:
         return x
     lo, hi = F.lit(float(low)), F.lit(float(high))
     return F.when(x < lo, lo).when(x > hi, hi).otherwise(x)
+
+
+#: Spark's JSON reader held to the standard: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def one_json_value(text: str | Column) -> Column:
+    """The text of the single JSON value that ``text`` consists of, else null.
+
+    The JSON reader ignores what follows the first value, so the text is read once as the
+    only element of a list and once as the only field of an object; anything more, or a
+    stray bracket, breaks one of the two.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT_JSON)
+    return F.when((F.size(listed) == 1) & named["v"].isNotNull(), listed[0])

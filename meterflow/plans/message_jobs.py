@@ -17,7 +17,6 @@ from meterflow.plans.model_jobs import registered_model
 from meterflow.functions.timestamps import ISO_TIMESTAMP_PATTERN
 from meterflow.schema import FEATURES, FLAGS, LABEL, table_path, wire
 from meterflow.sources.history import write_parquet, write_report
-from meterflow.sources.partitioning import spread
 from meterflow.sources.topic import publish, read_topic
 from meterflow.streaming.scoring import SCORED_COLUMNS, score_messages
 from meterflow.workspace import work_dir
@@ -28,8 +27,8 @@ TOPIC = "meter_topic"
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic, spread over all cores for JSON decoding."""
-    return spread(read_topic(spark, table_path(data_dir, TOPIC)))
+    """The landed topic."""
+    return read_topic(spark, table_path(data_dir, TOPIC))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,7 @@ def publish_readings(spark: SparkSession, data_dir: str, sink: dict | str | None
 
 def encode_decode_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows encoded as messages and decoded again."""
-    messages = encode_history(spread(history(spark, data_dir)))
+    messages = encode_history(history(spark, data_dir))
     as_bytes = messages.withColumn("value", F.col("value").cast("binary"))
     decoded = encode_flags(decode_readings(as_bytes, "value", keep=("reading_id", "msg_key")))
     return decoded.select(

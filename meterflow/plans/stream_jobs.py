@@ -21,8 +21,7 @@ from meterflow.schema import FEATURES, HISTORY_SCHEMA, PREDICTION_LINES_SCHEMA,
 from meterflow.sources.topic import read_topic_stream, stream_table
 from meterflow.streaming import alerts, archive, monitor_view, profile
 from meterflow.streaming.scoring import score_messages, write_predictions
-from meterflow.sources.partitioning import SMALL_INPUT_SPLITS, spread
-from meterflow.workspace import is_file, work_dir
+from meterflow.workspace import work_dir
 
 ONCE = {"availableNow": True}
 
@@ -43,12 +42,8 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic as a stream; a single-file table is spread over all cores."""
-    path = table_path(data_dir, "meter_topic")
-    stream = read_topic_stream(spark, path)
-    if is_file(spark, path):
-        stream = stream.repartition(min(spark.sparkContext.defaultParallelism, SMALL_INPUT_SPLITS))
-    return stream
+    """The landed topic as a stream."""
+    return read_topic_stream(spark, table_path(data_dir, "meter_topic"))
 
 
 def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +98,7 @@ def recent_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _prediction_series(batch: DataFrame) -> DataFrame:
-    rows = monitor.read_prediction_lines(spread(batch), "predictions")
+    rows = monitor.read_prediction_lines(batch, "predictions")
     return monitor.dedup_predictions(rows, ("predicted_load_kw", "file_path", "line_no", "item"))
 
 

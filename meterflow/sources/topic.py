@@ -73,12 +73,12 @@ def stream_table(
 
 
 def publish(messages: DataFrame, sink: dict[str, str] | str) -> None:
-    """Send messages (``key``, ``value`` columns) to a Kafka topic, or write the values
-    as JSON Lines text files to a folder.
+    """Send messages (``key``, ``value`` columns) to a Kafka topic, or write them
+    as JSON Lines, each an object with the text of ``key`` and ``value``, to a folder.
 
     Kafka sink options need ``kafka.bootstrap.servers`` and ``topic``.
     """
     if isinstance(sink, dict):
         messages.select("key", "value").write.format("kafka").options(**sink).save()
     else:
-        messages.select(F.col("value").cast("string")).write.text(sink)
+        messages.select(F.col("key").cast("string"), F.col("value").cast("string")).write.json(sink)

@@ -1,16 +1,18 @@
-"""Alert onsets over a stream, with the alert state kept between batches.
-
-Per series (a key, or the whole stream when ``keys`` is empty) the state is the time
-and active flag of the newest row seen. Each micro-batch finds its onsets with the
-distributed rising-edge operator, starting every series from its stored flag, and
-ignores rows at or before the stored time (late rows). The state and the onsets
-are written as snapshots under the batch id, so a replayed batch changes nothing.
-When batches arrive in time order the onsets equal the batch operator's.
+"""Alert onsets over a stream, also when rows arrive late.
+
+The state is the rows of the recent past (``horizon``) and, for each series, the newest
+row before that. Each micro-batch adds its rows, late ones in their place, and finds the
+onsets of that whole time anew: a late row may add, move or take back an onset there.
+Onsets older than the horizon are settled. A row that arrives later than that can change
+nothing any more; it is written to a table of its own and counted in the log. State and
+onsets are written under the batch id, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +22,9 @@ from meterflow.operators import series
 from meterflow.schema import ALERT_THRESHOLD_KW
 from meterflow.streaming import snapshots
 
+log = logging.getLogger(__name__)
 
-def _state_schema(batch: DataFrame, keys: Sequence[str], ts: str) -> str:
-    fields = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
-    parts = [f"`{k}` {fields[k]}" for k in keys] + [f"_last_ts {fields[ts]}", "_initial boolean"]
-    return ", ".join(parts)
+HORIZON = timedelta(days=30)
 
 
 def alert_step(
@@ -37,43 +37,45 @@ def alert_step(
     keys: Sequence[str],
     tiebreak: Sequence[str],
     threshold: float,
+    horizon: timedelta = HORIZON,
     state_log: snapshots.SnapshotLog | None = None,
 ) -> None:
-    """Process one micro-batch: write its onsets and the new state.
+    """Process one micro-batch: write its onsets, its too late rows and the new state.
 
-    Onsets are kept for every batch (they are the output); old state snapshots
-    written through ``state_log`` are pruned.
+    Of rows equal in key, time and ``tiebreak`` the one that arrived last counts.
     """
-    onsets_root, state_root = f"{root}/onsets", f"{root}/state"
+    state_root = f"{root}/state"
     if snapshots.is_committed(spark, snapshots.snapshot_path(state_root, batch_id)):
         return
+    place = [*keys, ts, *tiebreak]
+    rows = batch.where(F.col(ts).isNotNull()).select(*place, load, F.lit(batch_id).cast("long").alias("_seen"))
     previous = snapshots.latest_before(spark, state_root, batch_id)
-    schema = _state_schema(batch, keys, ts)
-    state = spark.read.parquet(previous) if previous else spark.createDataFrame([], schema)
-    rows = batch.where(F.col(ts).isNotNull())
-    if keys:
-        r = state.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_last_ts")
-        cond = [rows[k].eqNullSafe(r[f"_s_{k}"]) for k in keys]
-        rows = rows.join(r, cond, "left").drop(*[f"_s_{k}" for k in keys])
-    else:
+    start = None
+    if previous:
+        state = spark.read.parquet(previous)
         first = state.first()
-        rows = rows.withColumn("_last_ts", F.lit(first["_last_ts"] if first else None).cast(batch.schema[ts].dataType))
-    rows = rows.where(F.col("_last_ts").isNull() | (F.col(ts) > F.col("_last_ts"))).drop("_last_ts")
-    initial = state.select(*keys, "_initial") if (keys or not state.isEmpty()) else None
-    onsets = series.alert_onsets(rows, ts, load, keys, tiebreak, threshold, initial=initial)
-    snapshots.write_snapshot(onsets, onsets_root, batch_id)
-    newest = series.latest_per_key(
-        rows.withColumn("_initial", series.active_flag(load, threshold)),
-        list(keys),
-        [ts, *tiebreak],
-        [ts, "_initial"],
-    ).withColumnRenamed(ts, "_last_ts")
-    merged = newest.select(*keys, "_last_ts", "_initial").unionByName(state.select(*keys, "_last_ts", "_initial"))
-    new_state = series.latest_per_key(merged, list(keys), ["_last_ts"], ["_last_ts", "_initial"])
+        start = first["_start"] if first else None
+        if start is not None:
+            late = snapshots.write_snapshot(rows.where(F.col(ts) < F.lit(start)).drop("_seen"), f"{root}/late", batch_id)
+            if late_count := spark.read.parquet(late).count():
+                log.warning("%d rows of batch %d came after their onsets were settled", late_count, batch_id)
+            rows = rows.where(F.col(ts) >= F.lit(start))
+        rows = rows.unionByName(state.drop("_start"))
+    merged = series.latest_per_key(rows, place, ["_seen"], [load, "_seen"]).persist()
+    newest = merged.agg(F.max(ts)).first()[0]
+    settled_until = newest and max(x for x in (start, newest - horizon) if x is not None)
+    since = F.lit(settled_until).cast(batch.schema[ts].dataType)
+    onsets = series.alert_onsets(merged, ts, load, keys, tiebreak, threshold).drop("_seen")
+    if start is not None:
+        onsets = onsets.where(F.col(ts) >= F.lit(start))
+    snapshots.write_snapshot(onsets.withColumn("settled", F.col(ts) < since), f"{root}/onsets", batch_id)
+    before = series.latest_per_key(merged.where(F.col(ts) < since), list(keys), [ts, *tiebreak], [ts, *tiebreak, load, "_seen"])
+    recent = merged.where(F.col(ts) >= since).unionByName(before.where(F.col(ts).isNotNull())).withColumn("_start", since)
     if state_log is not None:
-        state_log.write(new_state, batch_id)
+        state_log.write(recent, batch_id)
     else:
-        snapshots.write_snapshot(new_state, state_root, batch_id)
+        snapshots.write_snapshot(recent, state_root, batch_id)
+    merged.unpersist()
 
 
 def alert_stream(
@@ -86,7 +88,8 @@ def alert_stream(
     tiebreak: Sequence[str] = (),
     threshold: float = ALERT_THRESHOLD_KW,
     trigger: dict | None = None,
-    prepare=None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    horizon: timedelta = HORIZON,
 ) -> StreamingQuery:
     """Start the alert stream; ``prepare`` optionally turns each batch into rows of
     (keys, ts, load, tiebreak) first."""
@@ -94,12 +97,8 @@ def alert_stream(
     state_log = snapshots.SnapshotLog(spark, f"{root}/state")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two writes (onsets and state); keep it for the second one.
-        rows = (prepare(batch) if prepare else batch).persist()
-        try:
-            alert_step(spark, rows, batch_id, root, ts, load, keys, tiebreak, threshold, state_log)
-        finally:
-            rows.unpersist()
+        rows = prepare(batch) if prepare else batch
+        alert_step(spark, rows, batch_id, root, ts, load, keys, tiebreak, threshold, horizon, state_log)
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if trigger:
@@ -108,8 +107,10 @@ def alert_stream(
 
 
 def read_onsets(spark: SparkSession, root: str) -> DataFrame | None:
-    """All onsets written so far (None before the first batch)."""
+    """The onsets as of the last batch (None before the first): all settled ones, and
+    those of the recent past as that batch found them."""
     ids = snapshots.committed_ids(spark, f"{root}/onsets")
     if not ids:
         return None
-    return spark.read.parquet(*[snapshots.snapshot_path(f"{root}/onsets", i) for i in ids])
+    found = spark.read.option("basePath", f"{root}/onsets").parquet(f"{root}/onsets")
+    return found.where(F.col("settled") | (F.col("batch").cast("long") == ids[-1])).drop("settled", "batch")

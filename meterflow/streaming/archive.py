@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.schema import TOPIC_SCHEMA
 from meterflow.sources.topic import TOPIC_COLUMNS
 
+#: Receive times are kept to the microsecond.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def archive_stream(
     stream: DataFrame,
@@ -40,6 +43,7 @@ def archive_stream(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .option("maxRecordsPerFile", records_per_file)
+        .option("timestampFormat", TIME_FORMAT)
     )
     if trigger:
         writer = writer.trigger(**trigger)
@@ -51,4 +55,4 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Reading through the sink's metadata log sees only committed files.
     """
-    return spark.read.schema(TOPIC_SCHEMA).json(path)
+    return spark.read.schema(TOPIC_SCHEMA).option("timestampFormat", TIME_FORMAT).json(path)

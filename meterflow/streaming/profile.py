@@ -1,10 +1,8 @@
 """A live load profile: mean reported power per hour of day over the message stream.
 
-Each micro-batch is reduced to at most 25 rows of running totals per hour (message
-count, sum and count of valid power values) with a partial aggregate, and merged
-into the previous snapshot. Snapshots are written under the batch id, and a replayed
-batch finds its snapshot committed, so a restart neither loses nor double-counts
-records. No state store is needed: the state is the last snapshot.
+The running totals per hour (message count, sum and count of valid power values) are a
+stateful aggregate, kept by Spark in the stream's checkpoint. After each micro-batch the
+whole profile, at most 25 rows, is written under the batch id.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.messages import decode_topic
 from meterflow.functions.values import valid
-from meterflow.sources.partitioning import spread
 from meterflow.streaming import snapshots
 
 PROFILE_SCHEMA = "hour_of_day int, messages bigint, power_sum double, power_count bigint"
@@ -32,38 +29,17 @@ def hourly_power_totals(topic: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(
-    spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int, log: snapshots.SnapshotLog | None = None
-) -> None:
-    """Add one batch's totals to the newest earlier snapshot, as snapshot ``batch_id``."""
-    if snapshots.is_committed(spark, snapshots.snapshot_path(out_dir, batch_id)):
-        return
-    totals = hourly_power_totals(spread(batch))
-    previous = snapshots.latest_before(spark, out_dir, batch_id)
-    if previous is not None:
-        totals = totals.unionByName(spark.read.parquet(previous))
-    merged = totals.groupBy("hour_of_day").agg(
-        F.sum("messages").alias("messages"),
-        F.sum("power_sum").alias("power_sum"),
-        F.sum("power_count").alias("power_count"),
-    )
-    if log is not None:
-        log.write(merged.coalesce(1), batch_id)
-    else:
-        snapshots.write_snapshot(merged.coalesce(1), out_dir, batch_id)
-
-
 def stream_hourly_load(
     topic_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the live profile over a topic stream; snapshots go under ``out_dir``."""
-    spark = topic_stream.sparkSession
-    log = snapshots.SnapshotLog(spark, out_dir)
+    """Start the live profile over a topic stream; its versions go under ``out_dir``."""
+    log = snapshots.SnapshotLog(topic_stream.sparkSession, out_dir)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, out_dir, batch_id, log)
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        log.write(totals.coalesce(1), batch_id)
 
-    writer = topic_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = hourly_power_totals(topic_stream).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -28,15 +28,9 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def committed_ids(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the committed snapshots under ``root``, ascending."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and is_committed(spark, f"{root.rstrip('/')}/{name}"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    markers, fs = _fs(spark, f"{root.rstrip('/')}/batch=*/_SUCCESS")
+    found = fs.globStatus(markers) or []
+    return sorted(int(status.getPath().getParent().getName().split("=", 1)[1]) for status in found)
 
 
 def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -> str | None:

@@ -43,6 +43,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, name: str, table: str) -> str:
+    """The folder under the checkpoint folder where ``name`` is kept for the present
+    content of ``table``, so that one job finds what another wrote."""
+    return f"{checkpoint_root(spark)}/{name}/{fingerprint(spark, table)}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
     jvm = spark.sparkContext._jvm

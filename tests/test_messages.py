@@ -118,3 +118,29 @@ def test_derived_quantities(spark):
     assert [r["grid"] for r in out] == [0.0, 3.0, None]
     assert [r["kvar"] for r in out] == [0.4, 1.0, None]
     assert out[0]["r"] == 2.68
+
+
+def test_only_whole_json_objects_are_readings(spark):
+    # Made-up messages: each breaks the format in one way.
+    good = '{"Voltage (V)": 230.5, "Timestamp": "2026-01-05T00:00:00"}'
+    texts = [good, f" {good} ", good + " garbage", good + good, "{'Voltage (V)': 1}", good + "]", good + "}", f"[{good}]", '"{}"', "{}", "", "5"]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    found = {r["i"]: r["corrupt"] for r in decode_readings(df, keep=("i",)).collect()}
+    assert [i for i, corrupt in sorted(found.items()) if not corrupt] == [0, 1]
+
+
+def test_fields_of_an_unexpected_type(spark):
+    # Made-up messages with fields of types that no meter sends.
+    texts = [
+        '{"Timestamp": true, "Overload Condition": {"a": 1}, "Transformer Fault": [1], "Voltage (V)": 1}',
+        '{"Timestamp": {"a": 1}, "Overload Condition": "{x}", "Transformer Fault": 1.0, "Voltage (V)": "1"}',
+        '{"Timestamp": "2026-01-05T00:00:00\\n", "Overload Condition": true, "Voltage (V)": true}',
+    ]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    rows = decode_readings(df, keep=("i",)).withColumn("ts", parse_timestamp("ts_text")).orderBy("i").collect()
+    assert [(r["ts_text"], r["overload"], r["transformer_fault"], r["voltage_v"]) for r in rows] == [
+        (None, None, None, 1.0),
+        (None, "{x}", "1.0", None),
+        ("2026-01-05T00:00:00\n", "true", None, None),
+    ]
+    assert [r["ts"] for r in rows] == [None] * 3

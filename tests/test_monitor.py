@@ -102,3 +102,13 @@ def test_union_batches_keeps_rows_and_fills_missing(spark):
     b = spark.createDataFrame([("k", 3.0)], "key string, x double")
     out = union_batches(a, b).collect()
     assert len(out) == 3 and out[2]["id"] is None and out[0]["key"] is None
+
+
+def test_each_object_of_a_line_is_a_prediction(spark):
+    # Made-up lines; only whole JSON objects count.
+    item = '{"Timestamp": "2026-01-05T00:00:00", "Predicted Load (kW)": 11.5}'
+    lines = [item, f"[{item}, 5]", f"[1, {item}, null, {item}]", f"{item} junk", item.replace('"', "'"), f"{item},{item}", "[]", "null", ""]
+    df = spark.createDataFrame([("f.json", None, i, t) for i, t in enumerate(lines)], "file_path string, modified_at timestamp, line_no int, line string")
+    found = monitor.parse_prediction_lines(df).orderBy("line_no", "item").collect()
+    assert [(r["line_no"], r["item"]) for r in found] == [(0, 0), (1, 0), (2, 1), (2, 3)]
+    assert {r["predicted_load_kw"] for r in found} == {11.5}

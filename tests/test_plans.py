@@ -28,13 +28,10 @@ def test_meter_onsets_scan_and_shuffle_once(spark, small):
     assert "Join" not in plan
 
 
-def test_messages_are_parsed_once_after_spreading(spark, small):
+def test_messages_are_parsed_once(spark, small):
     plan = _final_plan(mj.dedup_messages(spark, small))
     assert plan.count("from_json(StructField(Timestamp,StringType") == 1
-    lines = plan.splitlines()
-    generate = next(i for i, line in enumerate(lines) if "Generate inline" in line)
-    spread = next(i for i, line in enumerate(lines) if "RoundRobinPartitioning" in line)
-    assert generate < spread  # the parse sits above (after) the round-robin shuffle
+    assert "RoundRobinPartitioning" not in plan
     assert "partial_max_by" in plan
 
 

@@ -14,7 +14,7 @@ from meterflow.functions.display import load_text
 from meterflow.functions.timestamps import ISO_TIMESTAMP_PATTERN, parse_timestamp
 from meterflow.functions.values import valid
 
-_STRICT = re.compile(ISO_TIMESTAMP_PATTERN)
+_STRICT = re.compile(ISO_TIMESTAMP_PATTERN.replace(r"\z", r"\Z"))
 
 
 def _python_parse(text):

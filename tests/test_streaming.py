@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from meterflow.operators import monitor, series
 from meterflow.schema import TOPIC_SCHEMA
 from meterflow.sources import prediction_files as pf
 from meterflow.sources.topic import read_topic_stream
+from meterflow.operators import series
 from meterflow.streaming import alerts, archive, monitor_view, profile
 from meterflow.streaming.scoring import score_messages, write_predictions
 
@@ -51,6 +53,30 @@ def test_archive_writes_at_most_twenty_per_file_and_survives_restart(spark, tmp_
     assert back.where("kafka_offset = 1000").first()["value"] == bytearray(b"{bad\n\xff")
 
 
+def test_late_rows_change_the_onsets_they_touch(spark, tmp_path):
+    src, root, ckpt = str(tmp_path / "rows"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    draw = random.Random(3)
+    rows = [(m, T0 + dt.timedelta(hours=h), 100 * h + m, draw.choice([5.0, 12.0])) for h in range(200) for m in range(3)]
+    landed = sorted(rows, key=lambda r: (r[1] + dt.timedelta(hours=draw.choice([0, 0, 0, 40])), draw.random()))
+    schema = "meter int, ts timestamp_ntz, id int, load double"
+    for k in range(6):
+        spark.createDataFrame(landed[100 * k : 100 * k + 100], schema).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        alerts.alert_stream(
+            stream, root, ckpt, "ts", "load", ["meter"], ["id"], trigger=ONCE, horizon=dt.timedelta(hours=60)
+        ).awaitTermination()
+    expected = series.alert_onsets(spark.createDataFrame(rows, schema), "ts", "load", ["meter"], ["id"])
+    got = alerts.read_onsets(spark, root).select("meter", "ts", "id", "load")
+    assert sorted(got.collect()) == sorted(expected.select("meter", "ts", "id", "load").collect())
+    too_late = spark.createDataFrame([(1, T0, 9999, 50.0)], schema)
+    too_late.coalesce(1).write.mode("append").parquet(src)
+    alerts.alert_stream(
+        spark.readStream.schema(schema).parquet(src), root, ckpt, "ts", "load", ["meter"], ["id"], trigger=ONCE
+    ).awaitTermination()
+    assert alerts.read_onsets(spark, root).count() == expected.count()
+    assert spark.read.parquet(f"{root}/late").where("id = 9999").count() == 1
+
+
 def test_live_profile_equals_batch_over_many_batches(spark, tmp_path):
     topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "profile"), str(tmp_path / "ckpt")
     for k in range(3):
