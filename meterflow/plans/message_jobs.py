@@ -61,37 +61,41 @@ def validate_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Classify each record as 'ok', 'no_time' or 'corrupt' and mark redeliveries.
 
     A redelivery is a record whose partition, key and bytes equal those of an earlier
-    offset. The first offset of each distinct message is found with a partial
-    aggregate and joined back, so a message delivered very many times never gathers
-    in one window. The classification is written under ``out_dir`` and read back, so
-    the quarantine table (raw bytes and offsets of corrupt records) and the counts
-    per status are made from it without decoding the messages again.
+    offset. Messages are decoded once, into one narrow row per record with a digest of
+    its key and bytes; only corrupt records keep their bytes. The first offset of each
+    digest is found with a partial aggregate and joined back, so a message delivered
+    very many times never gathers in one window. Side outputs under ``out_dir``: the
+    quarantine table (corrupt records as received) and the counts per status.
     """
     out_dir = out_dir or work_dir(spark, "validate_messages")
     records = topic(spark, data_dir)
-    decoded = decode_topic(records)
-    status = (
-        F.when(F.col("corrupt"), "corrupt").when(F.col("ts").isNull(), "no_time").otherwise("ok")
+    key = F.coalesce(F.concat(F.lit("key "), F.hex("msg_key"), F.lit(" ")), F.lit("none ")).cast("binary")
+    staged = records.select(
+        "kafka_offset",
+        "kafka_partition",
+        F.sha2(F.concat(key, F.col("value")), 256).alias("digest"),
+        F.struct(*records.columns).alias("record"),
+        "value",
     )
-    firsts = records.groupBy("kafka_partition", "msg_key", "value").agg(
-        F.min("kafka_offset").alias("first_offset")
+    decoded = decode_readings(staged, "value", keep=("kafka_offset", "kafka_partition", "digest", "record"))
+    no_time = parse_timestamp("ts_text").isNull()
+    status = F.when(F.col("corrupt"), "corrupt").when(no_time, "no_time").otherwise("ok")
+    narrow = decoded.select(
+        "kafka_offset",
+        "kafka_partition",
+        "digest",
+        status.alias("status"),
+        F.when(F.col("corrupt"), F.col("record")).alias("record"),
     )
-    f = firsts.select(
-        F.col("kafka_partition").alias("_p"), F.col("msg_key").alias("_k"), F.col("value").alias("_v"), "first_offset"
+    write_parquet(narrow, f"{out_dir}/records")
+    narrow = spark.read.parquet(f"{out_dir}/records")
+    firsts = narrow.groupBy("kafka_partition", "digest").agg(F.min("kafka_offset").alias("first_offset"))
+    classified = narrow.join(firsts, ["kafka_partition", "digest"]).select(
+        "kafka_offset", "status", (F.col("kafka_offset") > F.col("first_offset")).alias("redelivered")
     )
-    cond = [
-        records["kafka_partition"] == f["_p"],
-        records["msg_key"].eqNullSafe(f["_k"]),
-        records["value"] == f["_v"],
-    ]
-    marked = records.join(f, cond, "left").select(
-        "kafka_offset", (F.col("kafka_offset") > F.col("first_offset")).alias("redelivered")
-    )
-    classified = decoded.select("kafka_offset", status.alias("status")).join(marked, "kafka_offset")
     write_parquet(classified, f"{out_dir}/status")
+    write_parquet(narrow.where("status = 'corrupt'").select("record.*"), f"{out_dir}/quarantine")
     result = spark.read.parquet(f"{out_dir}/status")
-    corrupt = result.where(F.col("status") == "corrupt").select("kafka_offset")
-    write_parquet(records.join(corrupt, "kafka_offset", "left_semi"), f"{out_dir}/quarantine")
     write_report(result.groupBy("status").count(), f"{out_dir}/status_counts", header=True)
     return result
 

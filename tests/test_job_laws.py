@@ -192,3 +192,15 @@ def test_kafka_options():
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }
+
+
+def test_quarantine_and_counts_match_the_classification(spark, small, tmp_path):
+    found = mj.validate_messages(spark, small, str(tmp_path / "out"))
+    statuses = {r["status"]: r["count"] for r in found.groupBy("status").count().collect()}
+    counts = spark.read.option("header", True).csv(str(tmp_path / "out" / "status_counts"))
+    assert {r["status"]: int(r["count"]) for r in counts.collect()} == statuses
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    topic = spark.read.parquet(f"{small}/meter_topic.parquet")
+    expected = topic.join(found.where("status = 'corrupt'"), "kafka_offset", "left_semi").select("kafka_offset", "value")
+    assert quarantine.count() == statuses["corrupt"]
+    assert sorted(quarantine.select("kafka_offset", "value").collect()) == sorted(expected.collect())
