@@ -114,6 +114,12 @@ def meter_key(meter_id: str | Column) -> Column:
     return F.concat(F.lit("MTR-"), col_of(meter_id).cast("string"))
 
 
+def meter_of_key(key: str | Column) -> Column:
+    """The meter id in a message key: the inverse of :func:`meter_key`, null for other keys."""
+    digits = F.regexp_extract(col_of(key), r"^MTR-(0|[1-9][0-9]*)\z", 1)
+    return digits.try_cast("bigint")
+
+
 def decode_topic(df: DataFrame) -> DataFrame:
     """Decode landed topic records: offset, key text, corrupt mark, parsed time, fields.
 

@@ -9,7 +9,9 @@ equations: one distributed aggregate of feature moments, then a small solve.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -177,10 +179,59 @@ def evaluate_model(predictions: DataFrame, label: str = "load_kw", prediction: s
     return predictions.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(mse).alias("rmse"),
-        F.when(var > 0, F.lit(1.0) - mse / var).alias("r2"),
+        F.when(F.min(label) < F.max(label), F.lit(1.0) - mse / var).alias("r2"),
     )
 
 
+def backtest(
+    df: DataFrame,
+    features: Sequence[str] = FEATURES,
+    label: str = "load_kw",
+    ts: str = "ts",
+    reg_param: float = 0.1,
+    max_iter: int = 100,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Error of the model in each month when trained on all earlier rows.
+
+    One row per month that has labelled rows and earlier ones: month, train_rows,
+    test_rows, rmse, r2. Cleaning and ridge are fitted on the earlier rows alone. Features
+    without two different values there are left out; with none left, or equal loads, the
+    mean load is predicted. Rows without a time or label are ignored.
+
+    One aggregate by month tells the row counts and which features vary; then each month
+    is one fit over the rows before it, ``parallelism`` months at a time.
+    """
+    rows = df.withColumns({c: valid(c) for c in [*features, label]})
+    rows = rows.where(F.col(ts).isNotNull() & F.col(label).isNotNull()).select(ts, label, *features)
+    bounds = [f(c).alias(f"{n}_{c}") for c in [*features, label] for n, f in (("min", F.min), ("max", F.max))]
+    by_month = rows.groupBy(F.trunc(ts, "month").alias("month"))
+    months = by_month.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("sum"), *bounds).orderBy("month").collect()
+
+    def error_of(i: int) -> tuple:
+        earlier, month = months[:i], F.lit(months[i]["month"])
+
+        def varies(c: str) -> bool:
+            found = [m for m in earlier if m[f"min_{c}"] is not None]
+            return bool(found) and min(m[f"min_{c}"] for m in found) < max(m[f"max_{c}"] for m in found)
+
+        used, trained = [c for c in features if varies(c)], sum(m["n"] for m in earlier)
+        held_out = rows.where(F.trunc(ts, "month") == month)
+        if used and varies(label):
+            train = rows.where(F.col(ts) < month.cast("timestamp_ntz"))
+            scored = predict_load(held_out, fit_load_model(train, used, label, reg_param, max_iter, clean=True))
+        else:
+            mean = sum(m["sum"] for m in earlier) / trained if varies(label) else earlier[0][f"min_{label}"]
+            scored = held_out.withColumn(PREDICTION, F.lit(mean))
+        figures = evaluate_model(scored, label).first()
+        return months[i]["month"], trained, figures["rows"], figures["rmse"], figures["r2"]
+
+    spark = df.sparkSession
+    with ThreadPool(parallelism) as pool:
+        results = pool.map(inheritable_thread_target(spark)(error_of), range(1, len(months)), chunksize=1)
+    return spark.createDataFrame(results, "month date, train_rows bigint, test_rows bigint, rmse double, r2 double")
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Save a model with its stages (cleaning statistics and feature names included).
 

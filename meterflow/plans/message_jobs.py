@@ -12,6 +12,7 @@ from meterflow.functions.messages import decode_readings
 from meterflow.functions.timestamps import parse_timestamp
 from meterflow.operators import series
 from meterflow.operators.batches import union_batches as stack
+from meterflow.operators.drift import compare_distributions
 from meterflow.plans.history_jobs import history
 from meterflow.plans.model_jobs import registered_model
 from meterflow.functions.timestamps import ISO_TIMESTAMP_PATTERN
@@ -114,6 +115,11 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("reading_id", "meter_id", "kafka_offset", "meter_key", "ts", *FEATURES, LABEL)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of live messages lie from those the load model learned from."""
+    return compare_distributions(history(spark, data_dir), _readings(spark, data_dir), FEATURES)
+
+
 def encode_history(df: DataFrame) -> DataFrame:
     """History rows as live messages: (reading_id, msg_key, value)."""
     return df.select(
@@ -288,3 +294,41 @@ SELECT to_timestamp(CAST(floor(r / 3600) * 3600 AS BIGINT)) AS receive_hour, cou
        count(*) FILTER (WHERE delay > {LATE_AFTER_SECONDS}) AS late, count(*) FILTER (WHERE delay < 0) AS ahead,
        max(delay) AS max_delay_s
 FROM x GROUP BY 1"""
+
+_VALID_FEATURES = ", ".join(f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS {c}" for c in FEATURES)
+_LIVE_FEATURES = ", ".join(_FLAG_SQL.format(c=c) + f" AS {c}" if c in FLAGS else c for c in FEATURES)
+_PAIRS = " UNION ALL ".join(f"SELECT '{c}' AS feature, side, CAST({c} AS DOUBLE) AS v FROM s" for c in FEATURES)
+
+FEATURE_DRIFT_SQL = f"""WITH {DECODED_CTE},
+s AS (SELECT 'h' AS side, {_VALID_FEATURES} FROM grid_history
+      UNION ALL SELECT 'l', {_LIVE_FEATURES} FROM d WHERE NOT corrupt),
+p AS ({_PAIRS}),
+f AS (SELECT feature,
+             avg(CASE WHEN v IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE side = 'h') AS history_missing,
+             avg(CASE WHEN v IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE side = 'l') AS live_missing,
+             avg(v) FILTER (WHERE side = 'h') AS history_mean, avg(v) FILTER (WHERE side = 'l') AS live_mean,
+             count(v) FILTER (WHERE side = 'h') AS nh, count(v) FILTER (WHERE side = 'l') AS nl
+      FROM p GROUP BY 1),
+upto AS (SELECT DISTINCT feature, v, count(*) FILTER (WHERE side = 'h') OVER w AS h, count(*) FILTER (WHERE side = 'l') OVER w AS l
+      FROM p WHERE v IS NOT NULL WINDOW w AS (PARTITION BY feature ORDER BY v RANGE UNBOUNDED PRECEDING))
+SELECT feature, any_value(history_missing) AS history_missing, any_value(live_missing) AS live_missing,
+       any_value(history_mean) AS history_mean, any_value(live_mean) AS live_mean,
+       max(CASE WHEN nh > 0 AND nl > 0 THEN abs(h / nh - l / nl) END) AS distribution_gap
+FROM f LEFT JOIN upto USING (feature) GROUP BY feature"""
+
+_METER_SQL = "try_cast(nullif(regexp_extract(meter_key, '^MTR-(0|[1-9][0-9]*)$', 1), '') AS BIGINT)"
+
+LIVE_READINGS_TABLE_SQL = f"""WITH {DECODED_CTE}
+SELECT meter_id, ts, kafka_offset, {_LIVE_FEATURES} FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, ts ORDER BY received_at DESC, kafka_offset DESC) AS rn
+  FROM (SELECT *, {_METER_SQL} AS meter_id FROM d)
+  WHERE NOT corrupt AND ts IS NOT NULL AND meter_id IS NOT NULL) WHERE rn = 1"""
+
+UNUSUAL_LIVE_POWER_SQL = f"""WITH {DECODED_CTE},
+r AS (SELECT reading_id, meter_id, max(CASE WHEN NOT isnan(power_kw) THEN power_kw END) AS power_kw
+      FROM grid_history GROUP BY ALL),
+u AS (SELECT meter_id, avg(power_kw) AS m, stddev_samp(power_kw) AS s FROM r GROUP BY 1
+      HAVING min(power_kw) < max(power_kw)),
+l AS (SELECT kafka_offset, {_METER_SQL} AS meter_id, ts, power_kw FROM d WHERE NOT corrupt)
+SELECT kafka_offset, meter_id, ts, power_kw, m AS usual_kw, (power_kw - m) / s AS deviations
+FROM l JOIN u USING (meter_id) WHERE power_kw < m - 3 * s OR power_kw > m + 3 * s"""

@@ -87,6 +87,11 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm.evaluate_model(predict_load(spark, data_dir), LABEL)
 
 
+def backtest_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the load model in each month after training on all earlier readings."""
+    return lm.backtest(history(spark, data_dir), FEATURES, LABEL)
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Held-out predictions of the ridge model after saving and loading it again."""
     model_dir = model_dir or work_dir(spark, "load_model")

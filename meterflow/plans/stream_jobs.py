@@ -9,24 +9,33 @@ a file stream over them gives the same columns as the live sources.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.timestamps import parse_timestamp
-from meterflow.operators import monitor
+from meterflow.operators import monitor, series
 from meterflow.plans.model_jobs import registered_model
 from meterflow.schema import FEATURES, HISTORY_SCHEMA, PREDICTION_LINES_SCHEMA, table_path, wire
+from meterflow.sources.history import read_table, write_parquet, write_report
 from meterflow.sources.topic import read_topic_stream, stream_table
-from meterflow.streaming import alerts, archive, monitor_view, profile
+from meterflow.streaming import alerts, archive, monitor_view, profile, readings, unusual
 from meterflow.streaming.scoring import score_messages, write_predictions
-from meterflow.workspace import work_dir
+from meterflow.workspace import path_exists, work_dir
+
+log = logging.getLogger(__name__)
 
 ONCE = {"availableNow": True}
 
 PREDICTION_FILE_SCHEMA = T.StructType(
-    [T.StructField("kafka_offset", T.LongType()), T.StructField("meter_key", T.StringType())]
+    [
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("meter_key", T.StringType()),
+    ]
     + [T.StructField(wire("ts"), T.StringType())]
     + [T.StructField(wire(c), T.DoubleType()) for c in FEATURES]
     + [T.StructField(wire("predicted_load_kw"), T.DoubleType())]
@@ -52,8 +61,12 @@ def _lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Prediction files written by :func:`score_stream`, in our column names."""
-    files = spark.read.schema(PREDICTION_FILE_SCHEMA).json(path)
+    return _predictions(spark.read.schema(PREDICTION_FILE_SCHEMA).json(path)).drop("received_at")
+
+
+def _predictions(files: DataFrame) -> DataFrame:
     return files.select(
+        "received_at",
         "kafka_offset",
         "meter_key",
         parse_timestamp(F.col(wire("ts"))).alias("ts"),
@@ -152,5 +165,54 @@ def stream_hourly_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     return profile.read_profile(spark, f"{out_dir}/profile")
 
 
+def monitor_scored_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From live messages to the monitor: score the stream into its output folder, and keep
+    the newest 1,000 predictions of that folder with their alert status.
+
+    Both stages keep their own checkpoint under ``out_dir``, so either can restart alone.
+    The alert status of the newest prediction is written to ``out_dir/alert``.
+    """
+    out_dir = out_dir or work_dir(spark, "monitor_scored_stream")
+    score_stream(spark, data_dir, f"{out_dir}/scorer")
+    reader = spark.readStream.schema(PREDICTION_FILE_SCHEMA).option("timestampFormat", archive.TIME_FORMAT)
+    files = reader.json(f"{out_dir}/scorer/predictions")
+    run_to_end(monitor_view.recent_scored(_predictions(files), f"{out_dir}/view", f"{out_dir}/checkpoint", 1000, ONCE))
+    columns = ("ts", "kafka_offset", "predicted_load_kw")
+    view = monitor_view.read_view(spark, f"{out_dir}/view", monitor_view.SCORED_VIEW_SCHEMA, columns)
+    write_report(series.alert_status(view, "ts", "predicted_load_kw"), f"{out_dir}/alert", header=True)
+    return view
+
+
+def live_readings_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed table of live readings, one row per meter and time, after all records.
+
+    Records without a readable message, meter or time are in ``out_dir/quarantine``.
+    """
+    out_dir = out_dir or work_dir(spark, "live_readings")
+    table, quarantine = f"{out_dir}/table", f"{out_dir}/quarantine"
+    stream = _topic_stream(spark, data_dir)
+    run_to_end(readings.maintain_readings(stream, table, quarantine, f"{out_dir}/checkpoint", ONCE))
+    return readings.read_readings(spark, table)
+
+
+def unusual_live_power(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live readings whose power is over three deviations off their meter's past power.
+
+    The meters' usual power is taken from the history once, at the first start. The number
+    of readings that could not be judged is logged and written to ``out_dir/unjudged``.
+    """
+    out_dir = out_dir or work_dir(spark, "unusual_live_power")
+    if not path_exists(spark, f"{out_dir}/usual/_SUCCESS"):
+        past = read_table(spark, table_path(data_dir, "grid_history"), HISTORY_SCHEMA)
+        write_parquet(unusual.usual_power(past), f"{out_dir}/usual", replace=True)
+    judged = unusual.judge_power(_topic_stream(spark, data_dir), spark.read.parquet(f"{out_dir}/usual"))
+    run_to_end(unusual.write_verdicts(judged, f"{out_dir}/judged", f"{out_dir}/checkpoint", ONCE))
+    found = unusual.read_verdicts(spark, f"{out_dir}/judged")
+    unjudged = found.where("verdict = 'unjudged'").count()
+    log.info("%d live readings could not be judged", unjudged)
+    write_report(spark.createDataFrame([(unjudged,)], "unjudged bigint"), f"{out_dir}/unjudged", header=True)
+    return found.where("verdict = 'unusual'").drop("verdict")
+
+
 # The archive holds every record once, with its bytes as received.
 ARCHIVE_STREAM_SQL = "SELECT kafka_offset, value FROM meter_topic"

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.messages import decode_topic, encode_flags, fill_zero
 from meterflow.operators import model as lm
 from meterflow.schema import FEATURES, wire
+from meterflow.streaming.archive import TIME_FORMAT
 
 SCORED_COLUMNS: tuple[str, ...] = ("kafka_offset", "meter_key", "ts", *FEATURES, "predicted_load_kw")
 
@@ -25,7 +26,8 @@ def score_messages(topic: DataFrame, model: PipelineModel, fill: str = "mean") -
     ``fill="mean"`` lets the model's cleaning fill missing features with training
     means; ``fill="zero"`` first replaces them by 0.0, as the original scorer did.
     Feature columns hold the decoded values before filling; ``ts`` is the parsed
-    timestamp (null when unparseable) and ``ts_text`` the text as sent.
+    timestamp (null when unparseable), ``ts_text`` the text as sent and ``received_at``
+    the time of receipt.
     """
     decoded = encode_flags(decode_topic(topic).where(~F.col("corrupt")))
     if fill == "zero":
@@ -33,14 +35,15 @@ def score_messages(topic: DataFrame, model: PipelineModel, fill: str = "mean") -
     elif fill != "mean":
         raise ValueError("fill must be 'mean' or 'zero'")
     scored = lm.predict_load(decoded, model)
-    return scored.select("ts_text", *SCORED_COLUMNS)
+    return scored.select("ts_text", "received_at", *SCORED_COLUMNS)
 
 
 def prediction_records(scored: DataFrame) -> DataFrame:
     """Scored rows in the prediction-file layout: wire names, the timestamp as sent,
-    plus the record's offset and key."""
+    plus the record's offset, time of receipt and key."""
     return scored.select(
         F.col("kafka_offset"),
+        F.col("received_at"),
         F.col("meter_key"),
         F.col("ts_text").alias(wire("ts")),
         *[F.col(c).alias(wire(c)) for c in FEATURES],
@@ -59,6 +62,7 @@ def write_predictions(scored: DataFrame, path: str, checkpoint: str, trigger: di
         prediction_records(scored)
         .writeStream.outputMode("append")
         .format("json")
+        .option("timestampFormat", TIME_FORMAT)
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )

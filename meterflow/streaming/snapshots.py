@@ -8,6 +8,8 @@ batch finds its snapshot already committed and leaves it as it is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,9 +42,9 @@ def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -
     return snapshot_path(root, ids[-1]) if ids else None
 
 
-def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
+def write_snapshot(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
     path = snapshot_path(root, batch_id)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return path
 
 
