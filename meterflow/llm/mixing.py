@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import stored
+from meterflow.llm.tables import carried, given, stored
 
 #: Each leaf's random order is cut into 2**ORDER_BITS parts; only one of them is sorted.
 ORDER_BITS = 10
@@ -99,12 +99,14 @@ def mix_sources(
     otherwise. A document comes once for each epoch that takes it. Within an epoch a leaf
     gives the longest run of its random order that stays within the budget; repeated rows
     (equal doc_id and text) are taken or left together. An empty table gives an empty one.
+    If ``docs`` has a column called ``epoch`` or ``tokens``, it stays and none is added.
 
     Only numbers are shuffled, not texts. A leaf with a third of all documents is summed
     by parts of its random order, and the budget is settled inside one part.
     """
     measured = docs.select(
-        "*",
+        *carried(docs),
+        *levels,
         _path(levels).alias("_leaf"),
         (word_count() if tokens is None else tokens).alias("_tokens"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key"),
@@ -143,4 +145,6 @@ def mix_sources(
     once_more = (part < F.col("last_part")) | F.coalesce(order <= F.col("last"), F.lit(False))
     times = F.col("epochs") + F.when(once_more, 1).otherwise(0)
     chosen = measured.join(limits, "_leaf").withColumn("_times", times.cast("int")).where("_times > 0")
-    return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"), F.col("_tokens").alias("tokens"))
+    repeated = chosen.select("*", F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"))
+    new = {"epoch": F.col("epoch"), "tokens": F.col("_tokens").alias("tokens")}
+    return repeated.select(*given(docs.columns), *[column for name, column in new.items() if name not in docs.columns])

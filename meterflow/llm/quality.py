@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import row_key, stored
+from meterflow.llm.tables import carried, given, row_key, stored
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -144,7 +144,7 @@ def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     Keeps all columns; ``n_chars``, if there, is brought up to date where a text changed.
     A null text has no words and is rejected.
     """
-    verdicts = document_quality(docs, host).where("kept").select(F.col("row").alias("_row"), F.col("removed").alias("_removed"))
+    verdicts = document_quality(docs, host).where("kept").select("row", "removed").dropDuplicates(["row"])
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, removed: pd.Series) -> pd.Series:
@@ -156,9 +156,10 @@ def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
             found.append(text)
         return pd.Series(found, dtype=object)
 
-    kept = docs.withColumn("_row", row_key("doc_id", "text", host)).join(verdicts.dropDuplicates(["_row"]), "_row")
-    kept = kept.withColumn("text", without("text", "_removed"))
+    kept = docs.select(*carried(docs), "text", row_key("doc_id", "text", host).alias("row")).join(verdicts, "row")
+    kept = kept.withColumn("left", without("text", "removed"))
+    changed = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("_removed").isNotNull(), length).otherwise(F.col("n_chars")))
-    return kept.select(*docs.columns)
+        length = F.length("left").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("removed").isNotNull(), length).otherwise(F.col("given n_chars"))
+    return kept.select(*[changed[c].alias(c) if c in changed else same for c, same in zip(docs.columns, given(docs.columns))])

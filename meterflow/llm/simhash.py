@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from meterflow.llm.components import connected_components
-from meterflow.llm.tables import row_key, stored, whole_groups
+from meterflow.llm.tables import carried, given, row_key, stored, whole_groups
 
 BITS = 64
 #: Fingerprints under one pattern before it is split again by its free bits.
@@ -270,6 +270,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Keeps all columns. Of repeated rows one stays; a null doc_id counts as the largest.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    keepers = groups.where(F.col("row") == F.col("keeper")).select(F.col("row").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
-    return keyed.join(keepers, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keepers = groups.where(F.col("row") == F.col("keeper")).select("row").distinct()
+    keyed = docs.select(*carried(docs), row_key("doc_id", "text").alias("row"))
+    return keyed.join(keepers, "row", "left_semi").dropDuplicates(["row"]).select(*given(docs.columns))

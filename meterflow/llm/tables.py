@@ -22,6 +22,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def carried(df: DataFrame) -> list[Column]:
+    """All columns of ``df`` under names that no helper column has.
+
+    Operators that return the columns they were given carry them like this, so a column
+    may have any name; :func:`given` turns the names back.
+    """
+    return [F.col(_quoted(name)).alias(f"given {name}") for name in df.columns]
+
+
+def given(columns: Sequence[str]) -> list[Column]:
+    """The carried ``columns`` under their own names."""
+    return [F.col(_quoted(f"given {name}")).alias(name) for name in columns]
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def row_key(*columns: str) -> Column:
     """A never-null key of a row: its first column and a hash of all ``columns``.
 
