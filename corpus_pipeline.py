@@ -8,14 +8,13 @@ columns; every result is written as Parquet and read again before the next stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.llm.jobs import MIXING_LEVELS, MIXING_WEIGHTS, read_documents, token_ranks, toxicity_model, with_domain
 from meterflow.llm.mixing import mix_sources
 from meterflow.llm.packing import pack_documents
 from meterflow.llm.quality import clean_documents
 from meterflow.llm.simhash import drop_near_duplicates
-from meterflow.llm.tables import stored
+from meterflow.llm.tables import carried, given, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,8 +24,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier finds likelier toxic than not."""
-    score = toxicity_model(spark, data_dir).score("text")
-    return docs.withColumn("_toxic", score).where(F.col("_toxic") < 0.5).drop("_toxic")
+    return docs.where(toxicity_model(spark, data_dir).score("text") < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +34,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring domains, languages and sources to their target weights; a document may come twice."""
-    return mix_sources(with_domain(docs), MIXING_LEVELS, MIXING_WEIGHTS).select(*docs.columns)
+    rows = with_domain(docs.select(*carried(docs), "doc_id", "text", "lang", "source"))
+    return mix_sources(rows, MIXING_LEVELS, MIXING_WEIGHTS).select(*given(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
