@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from meterflow.llm.ngrams import hashed_ngrams
+from meterflow.llm.ngrams import hashed_character_ngrams
 from meterflow.llm.tables import stored
 
 SIZES = (3, 4, 5)
@@ -34,7 +34,7 @@ MIN_DEVIATION = 4.0
 def text_features(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
     """The distinct hashed n-grams of a lower-cased text, only those ``wanted`` marks if given."""
     found = [np.zeros(0, np.uint32)]
-    for hashes in hashed_ngrams((text or "").lower().encode(), SIZES, HASH_BITS):
+    for hashes in hashed_character_ngrams((text or "").lower(), SIZES, HASH_BITS):
         found.append(np.unique(hashes if wanted is None else hashes[wanted[hashes]]))
     return np.unique(np.concatenate(found))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.language import fit_languages
 from meterflow.llm.quality import clean_documents, document_quality, text_statistics
 from meterflow.llm.tables import id_share
-from meterflow.llm.toxicity import fit_toxicity
+from meterflow.llm.toxicity import fit_toxicity, text_features
 
 WORDS = [f"word{i}" for i in range(400)]
 
@@ -97,3 +97,12 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None), (None, "")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r["s"] for r in docs.select(model.score("text").alias("s")).collect()] == [0.5] * 3
+
+
+def test_toxicity_features_span_as_many_letters_in_every_script():
+    latin = "the quick brown fox jumps over the lazy dog"
+    expected = len({latin[i : i + n] for n in (3, 4, 5) for i in range(len(latin) - n + 1)})
+    for first in "aа\u0e01一":  # Latin, Cyrillic, Thai, Chinese
+        other = "".join(chr(ord(c) - ord("a") + ord(first)) if c != " " else c for c in latin)
+        assert len(text_features(other)) == expected
+    assert len(text_features("é")) == len(text_features("\u0e01\u0e02")) == 0
