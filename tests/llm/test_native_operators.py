@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.llm.chat import format_conversations, learned_texts, read_turns, text_parts
+from meterflow.llm.license_texts import LICENSE_TEXTS
 from meterflow.llm.licenses import scan_licenses
 from meterflow.llm.mixing import leaf_budgets, mix_sources
 from meterflow.llm.syncmers import anchors, fingerprint, likeness
@@ -79,6 +80,18 @@ def test_licences_are_found_in_lines_and_paragraphs(spark):
     assert found == {1: {"MIT"}, 2: {"MIT"}, 3: {"CC-BY-NC-4.0", "Apache-2.0"}, 4: set(), 5: set(), 6: set()}
 
 
+def test_licences_of_several_paragraphs_are_found_inside_longer_texts(spark):
+    mit, texts = LICENSE_TEXTS[3][1], dict(LICENSE_TEXTS)
+    spaced = mit.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE").replace(", ", ",\n")
+    bsd = texts["BSD-3-Clause"].replace(". ", ".\n\n")
+    other = "\n".join(f"Line {i} tells of item {i * i} and of the use of part {i + 7}." for i in range(60))
+    parts = {1: spaced, 2: bsd, 3: texts["Apache-2.0"], 4: texts["GPL-3.0"], 5: ""}
+    docs = spark.createDataFrame([(i, f"{other}\n\n{t}\n\n{other}") for i, t in parts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["licenses"] for r in scan_licenses(docs).collect()}
+    assert [found[i][0]["license"] for i in range(1, 5)] == ["MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"] and found[5] == []
+    assert found[1][0]["passage"] == spaced and found[1][0]["likeness"] == 1.0
+
+
 def test_chat_texts_come_back_whole(spark):
     # Made-up turns; some hold the format's own control strings.
     rows = [
