@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables with production settings.
 
 Each job is a function of (spark, data_dir), where data_dir holds the Parquet tables
-``documents``, ``labels`` and ``pages``, and returns a DataFrame.
+``documents``, ``embeddings``, ``labels`` and ``pages``, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import warc
+from meterflow.llm.alignment import align_tokenizers
 from meterflow.llm.language import fit_languages
 from meterflow.llm.licenses import scan_licenses
 from meterflow.llm.mixing import mix_sources
@@ -20,6 +21,8 @@ from meterflow.llm.quality import document_quality
 from meterflow.llm.simhash import near_duplicate_groups
 from meterflow.llm.tables import id_share
 from meterflow.llm.toxicity import ToxicityModel, fit_toxicity
+from meterflow.llm.url_filter import Rule, filter_urls
+from meterflow.llm.whitening import whiten
 
 #: Documents of at least so many characters count as long ones.
 LONG_TEXT = 5_000
@@ -34,6 +37,14 @@ MIXING_WEIGHTS = {
 #: The share of labelled and of all documents held out to measure the two classifiers.
 TOXIC_FOLDS, LANGUAGE_FOLDS = (5, 0), (4, 2)
 
+#: The urls that are allowed and blocked by name; links decide on the others.
+URL_RULES = (
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table."""
@@ -46,6 +57,12 @@ def token_ranks(folder: str | None = None) -> str:
         return ranks.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The sentence-piece model in ``folder`` or else in ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
+        return model.read()
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
@@ -114,3 +131,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (id_share("doc_id", folds) == held_out).alias("held_out"), profiles.predict("text").alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the four largest principal components, whitened."""
+    return whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    return align_tokenizers(read_documents(spark, data_dir), token_ranks(), piece_model())
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the url of every page is allowed, by rule or by the links of its host."""
+    return filter_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
