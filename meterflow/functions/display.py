@@ -18,10 +18,11 @@ def load_text(load: str | Column) -> Column:
 def alert_message(load: str | Column, threshold: float = ALERT_THRESHOLD_KW) -> Column:
     """Alert or all-clear text for a load, with the load to two decimals.
 
-    A missing load counts as 0.0; the rounded load is compared with the threshold.
+    A missing load counts as 0.0. The load itself is compared with the threshold, not the
+    rounded one that is shown.
     """
-    v = F.round(zero_if_missing(load), 2)
-    v_text = F.format_string("%.2f", v)
+    v = zero_if_missing(load)
+    v_text = F.format_string("%.2f", F.round(v, 2))
     return F.when(
         v > F.lit(threshold),
         F.format_string(

@@ -45,14 +45,15 @@ def decode_readings(df: DataFrame, value: str = "value", keep: tuple[str, ...] =
     number as text, a boolean as ``true``/``false``, a list or object gives null. ``ts_text`` is the Timestamp
     when it is a string. Columns in ``keep`` pass through.
     """
-    whole = one_json_value(message_text(value))
-    text = F.when(whole.startswith("{"), whole)
+    # Each step runs inside a one-row generator, so that its result is computed once: later
+    # expressions and filters would otherwise copy it and parse the JSON again.
+    df = df.select(*keep, F.explode(F.array(one_json_value(message_text(value)))).alias("_whole"))
+    df = df.select(*keep, F.explode(F.array(F.when(F.col("_whole").startswith("{"), F.col("_whole")))).alias("_text"))
+    text = F.col("_text")
     tree = F.try_parse_json(text)
     kinds = [F.schema_of_variant(F.try_variant_get(tree, f'$["{wire(c)}"]', "variant")).alias(c) for c in ("ts", *FLAGS)]
     raw = F.from_json(text, _RAW_SCHEMA, STRICT_JSON)
     num = F.from_json(text, _NUMBER_SCHEMA, STRICT_JSON)
-    # The parse runs inside a one-row generator: filters on decoded fields then stay
-    # above it instead of being pushed below (where each would parse the JSON again).
     parsed = F.inline(F.array(F.struct(raw.alias("_raw"), num.alias("_num"), F.struct(*kinds).alias("_kind"))))
     staged = df.select(*keep, parsed)
     present = [F.col("_raw").getField(wire(c)).isNotNull() for c in MESSAGE_FIELDS]

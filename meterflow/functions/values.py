@@ -46,6 +46,7 @@ def one_json_value(text: str | Column) -> Column:
     only element of a list and once as the only field of an object; anything more, or a
     stray bracket, breaks one of the two.
     """
+    text = col_of(text)
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
     named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT_JSON)
     return F.when((F.size(listed) == 1) & named["v"].isNotNull(), listed[0])

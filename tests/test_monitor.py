@@ -47,15 +47,17 @@ def test_json_lines_skip_bad_lines_and_expand_arrays(spark, tmp_path):
         "[]",
         "[" + GOOD % (3, 3.0) + ", " + GOOD % (3, 13.0) + "]",
         '{"Timestamp": "x", "Predicted Load (kW)": "7"}',
+        '{"Timestamp": 5, "Predicted Load (kW)": 8}',
     ]
     _write(str(root / "predictions" / "p.json"), "\n".join(lines) + "\n", 1_700_000_000)
     rows = monitor.read_prediction_lines(pf.read_lines(spark, str(root))).orderBy("line_no", "item").collect()
-    assert [(r["line_no"], r["item"]) for r in rows] == [(1, 0), (3, 0), (7, 0), (7, 1), (8, 0)]
-    assert rows[-1]["ts"] is None and rows[-1]["predicted_load_kw"] is None
+    assert [(r["line_no"], r["item"]) for r in rows] == [(1, 0), (3, 0), (7, 0), (7, 1), (8, 0), (9, 0)]
+    assert rows[-2]["ts"] is None and rows[-2]["predicted_load_kw"] is None
+    assert (rows[-2]["ts_text"], rows[-1]["ts_text"]) == ("x", None)
     kept = monitor.dedup_predictions(rows_df := monitor.read_prediction_lines(pf.read_lines(spark, str(root))))
     by_ts = {r["ts"].second: r["predicted_load_kw"] for r in kept.collect()}
     assert by_ts == {1: 1.0, 2: 2.0, 3: 13.0}
-    assert rows_df.where(F.col("ts").isNull()).count() == 1
+    assert rows_df.where(F.col("ts").isNull()).count() == 2
 
 
 def test_later_arrival_wins_and_equal_instants_merge(spark):
@@ -81,7 +83,7 @@ def test_display_text(spark):
     assert out[0]["m"] == "No alert. Last predicted load: 1.23 kW."
     assert out[1]["m"] == "No alert. Last predicted load: 0.00 kW."
     assert out[2]["m"] == "Alert: Predicted load 12.35 kW exceeds threshold 10.0 kW."
-    assert out[3]["m"] == "No alert. Last predicted load: 10.00 kW."
+    assert out[3]["m"] == "Alert: Predicted load 10.00 kW exceeds threshold 10.0 kW."
 
 
 def test_newest_prediction_files_are_read_whole(spark, tmp_path):

@@ -30,11 +30,17 @@ def test_meter_onsets_scan_and_shuffle_once(spark, small):
 
 def test_messages_are_parsed_once(spark, small):
     plan = _final_plan(mj.dedup_messages(spark, small))
+    assert plan.count("from_json(") <= 6
     assert plan.count("from_json(StructField(Timestamp,StringType") == 1
     assert "RoundRobinPartitioning" not in plan
     assert "partial_max_by" in plan
 
 
+def test_every_decoded_field_comes_from_the_same_parse(spark, small):
+    assert _final_plan(mj.decode_messages(spark, small)).count("from_json(") <= 6
+    assert _final_plan(pj.read_prediction_lines(spark, small)).count("from_json(") <= 6
+
+
 def test_newest_predictions_use_a_top_k(spark, small):
     plan = _final_plan(pj.latest_predictions(spark, small))
     assert "TakeOrderedAndProject" in plan
