@@ -29,12 +29,12 @@ from meterflow.llm.packing import token_ids
 from meterflow.llm.tables import stored
 
 #: Characters of text that are aligned at a time, unless a single text is longer.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 #: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-_ALIGNED = "doc_id long, " + "".join(f"{c} long, " for c in _COUNTS) + "groups_sha256 string, pairs array<long>"
+_ALIGNED = "doc_id string, " + "".join(f"{c} long, " for c in _COUNTS) + "groups_sha256 string, pairs array<long>"
 
 
 class PieceIds(dict):
@@ -183,7 +183,8 @@ def aligned_documents(docs: DataFrame, ranks: str, model: bytes) -> DataFrame:
                     found.insert(0, "doc_id", rows["doc_id"][usable].array)
                     yield found
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(align, _ALIGNED)
+    # Identifiers are texts here: as numbers, large ones would be rounded beside a null.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(align, _ALIGNED)
 
 
 def align_tokenizers(docs: DataFrame, ranks: str, model: bytes) -> DataFrame:
@@ -214,4 +215,4 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: bytes) -> DataFrame:
 
     schema = _ALIGNED.replace("pairs array<long>", "n_best long, count_sum long")
     columns = ("doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256")
-    return aligned.mapInPandas(rate, schema).select(*columns)
+    return aligned.mapInPandas(rate, schema).select(*columns).withColumn("doc_id", F.col("doc_id").cast("long"))

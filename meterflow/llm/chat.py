@@ -36,12 +36,23 @@ def text_parts(text: str) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), F.col(text).alias("text"), *media)).cast(f"array<{PART}>")
 
 
-def part_text(part: Column) -> Column:
-    """What a part leaves in the text; a part of an unknown type counts as text."""
-    written = escape(F.coalesce(part["text"], F.lit("")))
-    for kind, placeholder in PLACEHOLDERS.items():
-        written = F.when(part["type"] == kind, F.lit(placeholder)).otherwise(written)
-    return written
+def content_text(parts: Column) -> Column:
+    """What a list of parts leaves in the text; a part of an unknown type counts as text.
+
+    Neighbouring text parts are put together before they are escaped, since a control
+    string may begin in one and end in the next.
+    """
+
+    def visit(state: Column, part: Column) -> Column:
+        placeholder = F.coalesce(*[F.when(part["type"] == kind, F.lit(p)) for kind, p in PLACEHOLDERS.items()])
+        media = placeholder.isNotNull()
+        return F.struct(
+            F.when(media, F.concat(state["written"], escape(state["open"]), placeholder)).otherwise(state["written"]).alias("written"),
+            F.when(media, F.lit("")).otherwise(F.concat(state["open"], F.coalesce(part["text"], F.lit("")))).alias("open"),
+        )
+
+    nothing = F.struct(F.lit("").alias("written"), F.lit("").alias("open"))
+    return F.aggregate(parts, nothing, visit, lambda state: F.concat(state["written"], escape(state["open"])))
 
 
 def part_tokens(part: Column) -> Column:
@@ -80,7 +91,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         "turn",
         "role",
         head.alias("head"),
-        F.array_join(F.transform(parts, part_text), "").alias("content"),
+        content_text(parts).alias("content"),
         attachments.alias("attachments"),
         learned.alias("learned"),
     )

@@ -7,17 +7,18 @@ the profile lacks adds the greatest distance. The nearest profile names the lang
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.ngrams import hashed_ngrams
+from meterflow.llm.ngrams import hashed_character_ngrams
 
 SIZES = (1, 2, 3, 4)
 HASH_BITS = 16
@@ -25,17 +26,18 @@ PROFILE_LENGTH = 400
 UNKNOWN = "und"
 #: Languages counted at once in a task before their counts are passed on.
 OPEN_LANGUAGES = 64
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:
     """How often each hashed n-gram occurs in the words of a text; None without a letter."""
     letters = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not regex.search(r"\p{L}", letters):
         return None
     counts = np.zeros(1 << HASH_BITS, np.int64)
-    for hashes in hashed_ngrams(f" {letters} ".encode(), SIZES, HASH_BITS):
-        counts += np.bincount(hashes, minlength=1 << HASH_BITS)
+    blocks = hashed_character_ngrams(f" {letters} ", SIZES, HASH_BITS)
+    while some := list(islice(blocks, len(SIZES))):
+        counts += np.bincount(np.concatenate(some), minlength=1 << HASH_BITS)
     return counts
 
 

@@ -6,27 +6,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-#: Bytes or characters hashed at a time, so that a very long text needs no more memory than this.
+#: Characters hashed at a time, so that a very long text needs no more memory than this.
 BLOCK = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hashed_ngrams(data: bytes, sizes: Sequence[int], bits: int) -> Iterator[np.ndarray]:
-    """The hashes, ``bits`` bits each, of every n-gram of ``data`` for each size up to 8.
-
-    Yields arrays in blocks that together hold each n-gram once per occurrence.
-    """
-    for at in range(0, len(data), BLOCK):
-        for size in sizes:
-            block = np.frombuffer(data[at : at + BLOCK + size - 1], np.uint8).astype(np.uint64)
-            if len(block) < size:
-                continue
-            code = np.full(len(block) - size + 1, size, np.uint64)
-            for i in range(size):
-                code = (code << np.uint64(8)) ^ block[i : len(block) - size + 1 + i]
-            yield ((code * _FACTOR) >> np.uint64(64 - bits)).astype(np.uint32)
-
-
 def hashed_character_ngrams(text: str, sizes: Sequence[int], bits: int) -> Iterator[np.ndarray]:
     """The hashes, ``bits`` bits each, of every run of characters of ``text`` for each size.
 

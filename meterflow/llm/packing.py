@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 2
 PIECES_PER_PARTITION = 20_000
 MAX_ROUNDS = 6
 #: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 #: How the byte-level vocabulary splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,7 +105,8 @@ def token_pieces(
         encode = token_ids(ranks).encode
         for rows in batches:
             found = []
-            for doc_id, text in zip(rows["doc_id"].array, rows["text"]):
+            # Identifiers are texts here: as numbers, large ones would be rounded beside a null.
+            for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 ids = encode(text or "") + end
                 start = 0
                 for piece, length in enumerate(piece_lengths(len(ids) // 4, capacity)):
@@ -113,10 +114,11 @@ def token_pieces(
                     found.append((doc_id, piece, start, length, zlib.crc32(part), part)[: 5 + with_ids])
                     start += length
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
-            yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(found, columns=names)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def sequences_needed(lengths: np.ndarray, capacity: int) -> int:
@@ -179,7 +181,7 @@ def _pack_round(pieces: DataFrame, partitions: int, round_: int, capacity: int)
         number = (round_ << 56) + (int(rows["part"].iloc[0]) << 28)
         return rows.assign(sequence_id=number + sequence, offset=offset, open=gap & (free[sequence] > 0))
 
-    dealt = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(round_)), F.lit(partitions))
+    dealt = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), "piece", "ids_crc32", F.lit(round_)), F.lit(partitions))
     rows = pieces.withColumn("part", dealt)
     schema = f"{pieces.schema.simpleString()[7:-1].replace(':', ' ')}, part long, sequence_id long, offset long, open boolean"
     return rows.groupBy("part").applyInPandas(pack, schema).drop("part")
@@ -194,6 +196,7 @@ def pack_pieces(
     to doc_id, piece, start, length and ids_crc32. Repeated documents are packed once per
     row; an empty table gives an empty result.
     """
+    pieces = pieces.withColumn("doc_id", F.col("doc_id").cast("string"))
     full = F.col("length") == capacity
     whole = pieces.where(full).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
@@ -219,7 +222,7 @@ def pack_pieces(
     out = packed[0]
     for part in packed[1:]:
         out = out.unionByName(part)
-    return out
+    return out.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack_documents(docs: DataFrame, ranks: str, capacity: int = CAPACITY) -> DataFrame:

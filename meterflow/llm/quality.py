@@ -3,7 +3,7 @@
 Navigation, notices and other boilerplate show up as lines that many different
 documents of one host share. Each normalised line is hashed and its distinct documents
 are counted per host; lines above the limit are removed, and a document of which too
-little remains is rejected. Exact copies of a text count as one document, and the first
+few words or too small a share remains is rejected. Exact copies of a text count as one document, and the first
 document with a line keeps it: removing copies is the task of deduplication, and no
 text disappears altogether.
 """
@@ -97,7 +97,8 @@ def document_quality(
     ``docs`` needs ``doc_id``, ``text`` and the ``host`` column; rows with a null host
     form one host. Returns one row per input row: doc_id, the counts of
     :func:`line_statistics`, base_failed (fewer than 50 words, or over half of the words
-    in repeated windows), kept, and row (a key of the row) with removed (hashes of the
+    in repeated windows), removed_words (words in lines to take out), kept (not base_failed,
+    and at least 50 words and ``min_left_percent`` of all are left), and row (a key of the row) with removed (hashes of the
     lines to take out). Equal rows get equal results, an empty table an empty one.
     """
     measured = stored(
@@ -130,11 +131,12 @@ def document_quality(
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
+    left = F.col("n_words") - F.col("removed_words")
+    enough = (left >= MIN_WORDS) & (100 * left >= min_left_percent * F.col("n_words"))
     return (
         measured.join(removed, "row", "left")
-        .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("n_words")))
+        .withColumns({"base_failed": base_failed, "removed_words": F.coalesce("removed_words", F.lit(0))})
+        .withColumn("kept", ~F.col("base_failed") & enough)
     )
 
 

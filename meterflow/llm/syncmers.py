@@ -1,9 +1,10 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as a sequence of words. A run of ``k`` words is an anchor when the
-smallest hash among its words is that of its first or its last word. Whether a run is
-an anchor depends on nothing outside it, so a passage keeps its anchors wherever it
-stands, and documents that share passages share anchors.
+A text is read as a sequence of small units: words cut every four characters, and single
+characters in scripts that put no spaces between words. A run of ``k`` units is an anchor
+when the smallest hash among its units is that of its first or its last one. Whether a run
+is an anchor depends on nothing outside it, so a passage keeps its anchors wherever it
+stands, in a text of any length, and documents that share passages share anchors.
 """
 
 from __future__ import annotations
@@ -13,48 +14,44 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.tables import bind
 
-RUN_WORDS = 5
-#: Texts of fewer characters are read character by character, for lack of words.
-SHORT_TEXT = 120
+RUN_UNITS = 5
+#: Scripts written without spaces between words.
+UNSPACED = "".join(f"\\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+UNIT = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]{{1,4}}"
 
 
-def text_units(text: Column) -> Column:
-    """The words of a text between white space, or its characters if it is short."""
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    return F.when(F.length(text) < SHORT_TEXT, F.filter(F.split(text, ""), lambda c: c != "")).otherwise(words)
-
-
-def anchors(text: Column, run_words: int = RUN_WORDS) -> Column:
+def anchors(text: Column, run_units: int = RUN_UNITS) -> Column:
     """The anchors of a text in order: array<struct<position, hash>>.
 
-    ``position`` counts words from 0. A text with fewer than ``run_words`` words has one
-    anchor, its whole sequence; without a word there is none.
+    ``position`` counts units from 0. A text with fewer than ``run_units`` units has one
+    anchor, its whole sequence; without a unit there is none.
     """
-    last = run_words - 1
 
     def runs(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - run_words)
-        found = F.transform(starts, lambda i: bind(F.slice(hashes, i + 1, F.lit(run_words)), lambda run: anchor(i, run)))
+        run = lambda start: [F.get(hashes, start + i) for i in range(run_units)]
+
+        def closed(start: Column) -> Column:
+            first, *inner, last = run(start)
+            return F.least(first, last) <= F.least(*inner)
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(hashes) - run_units), closed)
+        found = F.transform(starts, lambda i: F.struct(i.alias("position"), F.xxhash64(*run(i)).alias("hash")))
         whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(F.array_join(hashes.cast("array<string>"), " ")).alias("hash")))
         few = F.when(F.size(hashes) == 0, F.slice(whole, 1, 0)).otherwise(whole)
-        return F.when(F.size(hashes) < run_words, few).otherwise(F.filter(found, lambda a: a.isNotNull()))
-
-    def anchor(position: Column, run: Column) -> Column:
-        smallest = F.array_min(run)
-        edge = (run[0] == smallest) | (run[last] == smallest)
-        return F.when(edge, F.struct(position.alias("position"), F.xxhash64(*[run[i] for i in range(run_words)]).alias("hash")))
+        return F.when(F.size(hashes) < run_units, few).otherwise(found)
 
-    return bind(F.transform(text_units(text), lambda word: F.xxhash64(word)), runs)
+    units = F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))
+    return bind(F.transform(units, lambda unit: F.xxhash64(unit)), runs)
 
 
-def fingerprint(text: str | Column, run_words: int = RUN_WORDS) -> Column:
+def fingerprint(text: str | Column, run_units: int = RUN_UNITS) -> Column:
     """The text's anchors in order, 8 hexadecimal digits each, separated by spaces.
 
     A null text is read as an empty one, whose fingerprint is empty. Equal texts have
     equal fingerprints.
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    digits = F.transform(anchors(text, run_words), lambda a: F.lpad(F.hex(F.shiftrightunsigned(a["hash"], 32)), 8, "0"))
+    digits = F.transform(anchors(text, run_units), lambda a: F.lpad(F.hex(F.shiftrightunsigned(a["hash"], 32)), 8, "0"))
     return F.array_join(digits, " ")
 
 

@@ -33,12 +33,15 @@ FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 1 << 28
 TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1
 PAGE_ID = "urn:x-page:"
 
-INDEX = "page_id long, bundle string, frame int, frame_start long, frame_bytes long, offset long, length long"
-RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+INDEX = "page_id string, bundle string, frame int, frame_start long, frame_bytes long, offset long, length long"
+RECORDS = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, digest: str, size: int, response: int | None, date: str) -> bytes:
-    """One WARC record. With ``response``, a revisit of that page's record, without the payload."""
+def page_record(page_id: str, url: str | None, payload: bytes, digest: str, size: int, response: str | None, date: str) -> bytes:
+    """One WARC record. With ``response``, a revisit of that page's record, without the payload.
+
+    Identifiers are texts, '' for none: as numbers, large ones would be rounded beside a null.
+    """
     target = quote(url, safe=":/?#[]@!$&'()*+,;=%~") if url else f"{PAGE_ID}{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if response is not None else http + payload
@@ -64,8 +67,8 @@ def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
 
-def _page(name: str) -> int:
-    return int(name.strip("<>").removeprefix(PAGE_ID))
+def _page(name: str) -> str | None:
+    return name.strip("<>").removeprefix(PAGE_ID) or None
 
 
 def read_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -146,7 +149,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_shared_bytes: i
     ``folder`` must be visible to all executors. The payload is the html in UTF-8, empty
     when null; a null url is replaced by the page's own identifier. Of pages with equal
     payloads of at least ``min_shared_bytes`` the one with the largest page_id holds the
-    payload, the others refer to it. Every task writes bundles under new names, and the
+    payload, the others refer to it; rows that repeat that page_id hold it too, and if all
+    their page_ids are null each one does. An empty table gives an empty index. Every task writes bundles under new names, and the
     index lists those of the tasks that ended well.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -160,7 +164,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_shared_bytes: i
         .where("response > lowest")
         .drop("lowest")
     )
-    rows = rows.join(shared, "digest", "left")
+    # Small payloads are never shared: they get a key of their own, so that no task has to
+    # take all empty pages.
+    own = F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), F.uuid()))
+    rows = rows.withColumn("key", F.when(F.col("size") >= min_shared_bytes, F.col("digest")).otherwise(own))
+    rows = rows.join(shared.withColumnRenamed("digest", "key"), "key", "left")
     files, inner = FileSystem.from_uri(folder)
     files.create_dir(inner, recursive=True)
 
@@ -171,8 +179,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_shared_bytes: i
             index: list[tuple] = []
             for page_id, url, html, size, digest, response in batch.itertuples(index=False):
                 writer = writer or BundleWriter(f"{folder}/{uuid.uuid4().hex}.warc.zst")
-                other = None if pd.isna(response) or response == page_id else int(response)
-                record = page_record(page_id, url, html.encode(), digest, size, other, date)
+                record = page_record(page_id or "", url, html.encode(), digest, size, response, date)
                 index += writer.add(page_id, record)
                 written += len(record)
                 if written >= BUNDLE_BYTES:
@@ -182,8 +189,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_shared_bytes: i
         if writer:
             yield pd.DataFrame(list(writer.close()), columns=columns)
 
-    response = F.when(F.col("size") >= min_shared_bytes, F.col("response")).alias("response")
-    return stored(rows.select("page_id", "url", "html", "size", "digest", response).mapInPandas(write, INDEX), "warc-index")
+    page_id = F.col("page_id").cast("string").alias("page_id")
+    other = F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response").cast("string")).alias("other")
+    index = rows.select(page_id, "url", "html", "size", "digest", other).mapInPandas(write, INDEX)
+    return stored(index.withColumn("page_id", F.col("page_id").cast("long")), "warc-index")
 
 
 def read_archives(bundles: DataFrame) -> DataFrame:
@@ -210,10 +219,11 @@ def read_archives(bundles: DataFrame) -> DataFrame:
                         found.append(
                             (_page(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], size, digest, kind, other and _page(other))
                         )
-                    yield pd.DataFrame(found, columns=columns).astype({"refers_to": "Int64"})
+                    yield pd.DataFrame(found, columns=columns)
 
     names = bundles.select("bundle").distinct()
-    return names.repartition("bundle").mapInPandas(read, RECORDS)
+    records = names.repartition(max(names.count(), 1)).mapInPandas(read, RECORDS)
+    return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archive_folder(spark) -> str:

@@ -329,7 +329,8 @@ def whiten(embeddings: DataFrame, vector: str = "embedding", id_column: str = "v
     Repeated vectors shape the components once but all get their rows. An empty table, or
     one whose vectors are all equal, gives no rows.
     """
-    rows = embeddings.select(F.col(id_column), fixed_point(vector).alias("x")).where("x IS NOT NULL AND size(x) > 0")
+    # Identifiers are texts in Python: as numbers, large ones would be rounded beside a null.
+    rows = embeddings.select(F.col(id_column).cast("string"), fixed_point(vector).alias("x")).where("x IS NOT NULL AND size(x) > 0")
     distinct = stored(rows.select("x").distinct(), "distinct-vectors")
     lengths = distinct.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     size = lengths["size"] if lengths else 0
@@ -342,7 +343,7 @@ def whiten(embeddings: DataFrame, vector: str = "embedding", id_column: str = "v
         explained = F.array(*map(F.lit, fitted.explained.tolist()))[F.col("place")]
     found = fitted.transform(rows.where(same)).select("*", F.posexplode("whitened").alias("place", "value"))
     return found.select(
-        id_column,
+        F.col(id_column).cast(embeddings.schema[id_column].dataType).alias(id_column),
         (F.col("place") + 1).alias("component"),
         F.lit(fitted.n).cast("long").alias("n"),
         "deviation",

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+import regex
+import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterflow.llm.chat import format_conversations, learned_texts, read_turns, text_parts
+from meterflow.llm.chat import content_text, format_conversations, learned_texts, read_turns, text_parts
 from meterflow.llm.license_texts import LICENSE_TEXTS
 from meterflow.llm.licenses import scan_licenses
 from meterflow.llm.mixing import leaf_budgets, mix_sources
@@ -137,6 +141,59 @@ def test_anchors_do_not_depend_on_their_surroundings(spark):
     assert set(found[1]["f"].split()) <= set(found[2]["f"].split()) and found[1]["f"] == found[6]["f"]
     assert found[3]["f"] == found[4]["f"] == "" and len(found[5]["f"].split()) == 1
     shift = {a["hash"]: a["position"] for a in found[2]["a"]}
-    assert {shift[a["hash"]] - a["position"] for a in found[1]["a"]} == {4}
+    assert len({shift[a["hash"]] - a["position"] for a in found[1]["a"]}) == 1
     pairs = spark.createDataFrame([("A B", "B A"), ("A", "B"), ("", ""), ("", "A"), ("A B C", "A")], "a string, b string")
     assert [r[0] for r in pairs.select(likeness("a", "b")).collect()] == [1.0, 0.0, 1.0, 0.0, 0.5]
+
+
+def signed(digest: int) -> int:
+    return digest - (1 << 64) if digest >> 63 else digest
+
+
+def plain_anchors(text: str, k: int = 5) -> list[int]:
+    """Starts of the runs of k units whose smallest hash is at an edge."""
+    unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    units = regex.findall(rf"[{unspaced}]|[^\x20\x09-\x0D{unspaced}]{{1,4}}", text)
+    hashes = [signed(xxhash.xxh64_intdigest(u.encode(), seed=42)) for u in units]
+    if len(units) < k:
+        return [0] if units else []
+    return [i for i in range(len(units) - k + 1) if min(hashes[i : i + k]) in (hashes[i], hashes[i + k - 1])]
+
+
+def test_anchors_match_a_plain_search(spark):
+    chinese = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(144))
+    texts = ["", " \n", "ab", "one two three four", "The quick brown fox jumps over the lazy dog. " * 9, chinese, "ที่นี่ยาว" * 9, "x" * 500]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", anchors(F.col("text")).alias("a"))
+    assert {r["i"]: [a["position"] for a in r["a"]] for r in rows.collect()} == {i: plain_anchors(t) for i, t in enumerate(texts)}
+
+
+def test_length_and_script_do_not_change_anchors(spark):
+    words = " ".join(f"w{i * i % 101}" for i in range(40))
+    chinese = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(144))
+    pairs = [(words[:130], words[:98]), (words[:60], f"before {words[:60]} after " + "other words " * 50), (chinese, chinese[:-1] + "x")]
+    table = spark.createDataFrame(pairs, "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    short, quoted, changed = table.select("*", likeness("a", "b").alias("like")).collect()
+    assert short["like"] > 0.7 and changed["like"] > 0.8
+    assert set(quoted["a"].split()) <= set(quoted["b"].split())
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="<|\\\\a", max_size=4), min_size=1, max_size=5))
+def test_text_parts_read_like_one_text(spark, pieces):
+    # Made-up texts of the signs that control strings consist of.
+    part = "type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int"
+    parts = [("text", piece, None, None, None, None, None) for piece in pieces]
+    image = ("image", None, "a", 1, 1, None, None)
+    table = spark.createDataFrame([(parts,), ([parts[0], image, *parts[1:]],)], f"parts array<struct<{part}>>")
+    turns = table.select(F.lit(1).alias("conv_id"), F.size("parts").alias("turn"), F.lit("assistant").alias("role"), "parts")
+    plain, split = format_conversations(turns).select(read_turns().alias("t")).first()["t"]
+    assert plain["text"] == "".join(pieces)
+    assert split["text"] == pieces[0] + "<|image|>" + "".join(pieces[1:])
+    assert table.limit(1).select(content_text(F.col("parts"))).count() == 1
+
+
+def test_empty_tables(spark):
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert format_conversations(turns.withColumn("parts", text_parts("text"))).count() == 0
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert scan_licenses(docs).count() == 0 and docs.select(fingerprint("text")).count() == 0

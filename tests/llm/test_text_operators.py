@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm.language import fit_languages
+from meterflow.llm.language import fit_languages, gram_counts, ranked
 from meterflow.llm.quality import clean_documents, document_quality, text_statistics
 from meterflow.llm.tables import id_share
 from meterflow.llm.toxicity import fit_toxicity, text_features
@@ -51,6 +51,8 @@ def test_common_lines_are_removed_from_all_but_the_first_document(spark):
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, source string, n_chars long")
     verdict = {r["doc_id"]: r["kept"] for r in document_quality(docs, max_line_documents=5, min_left_percent=20).collect()}
     assert [i for i, kept in sorted(verdict.items()) if not kept] == [20, 22, 23]
+    removed = {r["doc_id"]: r["removed_words"] for r in document_quality(docs, max_line_documents=5).collect()}
+    assert removed[0] == removed[21] == 0 and removed[3] == removed[20] == 86
     from unittest.mock import patch
 
     with patch.object(document_quality, "__defaults__", ("source", 5, 20)):
@@ -74,7 +76,7 @@ def test_language_of_held_out_documents(spark, data_root):
 def test_language_of_odd_texts(spark):
     known = spark.createDataFrame([("der die das und", "de"), ("the of and to", "en"), ("x", None), (None, "fr")], "text string, lang string")
     profiles = fit_languages(known)
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !?"), (4, "The AND"), (5, "und der " * 50_000)], "i int, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "½ ² 123 !?"), (4, "The AND"), (5, "und der " * 50_000)], "i int, text string")
     found = {r["i"]: r["p"] for r in odd.select("i", profiles.predict("text").alias("p")).collect()}
     assert [found[i]["lang"] for i in range(1, 6)] == ["und", "und", "und", "en", "de"]
     assert all(0 <= p["score"] <= 1 for p in found.values())
@@ -82,6 +84,26 @@ def test_language_of_odd_texts(spark):
     assert {r["p"]["lang"] for r in odd.select(nothing.predict("text").alias("p")).collect()} == {"und"}
 
 
+def test_distance_matches_a_plain_count(spark):
+    texts = {"de": "der die das und ist nicht ein eine", "en": "the of and to in is that it for", "th": "\u0e01\u0e32\u0e23 \u0e17\u0e35\u0e48"}
+    profiles = fit_languages(spark.createDataFrame([(t, lang) for lang, t in texts.items()], "text string, lang string"), length=30)
+
+    def grams(text):
+        letters = " " + re.sub(r"[^\w]+", " ", text.lower()).strip() + " "
+        return Counter(letters[i : i + n] for n in (1, 2, 3, 4) for i in range(len(letters) - n + 1))
+
+    text = "und the die in"
+    counts = gram_counts(text)
+    assert sorted(counts[counts > 0]) == sorted(grams(text).values())
+    own = ranked(counts, 30).tolist()
+    apart = {}
+    for lang, profile in profiles.grams.items():
+        place = {gram: i for i, gram in enumerate(profile.tolist())}
+        apart[lang] = sum(min(abs(place[g] - i), 30) if g in place else 30 for i, g in enumerate(own))
+    found = spark.createDataFrame([(text,)], "text string").select(profiles.predict("text").alias("p")).first()["p"]
+    assert found["lang"] == min(apart, key=apart.get) and found["score"] == pytest.approx(1 - min(apart.values()) / (30 * len(own)))
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

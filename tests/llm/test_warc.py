@@ -36,14 +36,29 @@ def test_archives_come_back_whole(spark, tmp_path, monkeypatch):
 def test_bundles_have_many_frames(tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 1000)
     writer = warc.BundleWriter(str(tmp_path / "b.warc.zst"))
-    records = {i: warc.page_record(i, "http://h/", b"p" * i * 10, "00" * 20, i * 10, None, "2026-01-01T00:00:00Z") for i in range(90)}
-    index = [row for i, record in records.items() for row in writer.add(i, record)] + list(writer.close())
+    records = {i: warc.page_record(str(i), "http://h/", b"p" * i * 10, "00" * 20, i * 10, None, "2026-01-01T00:00:00Z") for i in range(90)}
+    index = [row for i, record in records.items() for row in writer.add(str(i), record)] + list(writer.close())
     assert len({row[2] for row in index}) > 10
     for page_id, *where in index:
-        assert warc.read_record(where[0], *where[2:]) == records[page_id]
+        assert warc.read_record(where[0], *where[2:]) == records[int(page_id)]
     assert len(list(warc.read_frames(str(tmp_path / "b.warc.zst")))) == len({row[2] for row in index})
 
 
+def test_large_null_and_repeated_page_ids(spark, tmp_path):
+    big = 9007199254740987  # not exact as a double from 2**53 on
+    shared = "s" * 2000
+    rows = [(big, shared), (big + 6, shared), (big + 6, shared), (None, shared), (None, "n"), (7, "t" * 2000)]
+    pages = spark.createDataFrame([(i, "u", html) for i, html in rows], "page_id long, url string, html string")
+    index = warc.write_archives(pages.repartition(5), str(tmp_path / "w"), "2026-01-01T00:00:00Z")
+    records = warc.read_archives(index)
+    found = sorted((str(r["page_id"]), r["payload_bytes"], r["refers_to"]) for r in records.collect())
+    expected = [(big, 2000, big + 6), (big + 6, 2000, None), (big + 6, 2000, None), (None, 2000, big + 6), (None, 1, None), (7, 2000, None)]
+    assert found == sorted((str(i), n, other) for i, n, other in expected)
+    both = index.unionByName(warc.write_archives(pages, str(tmp_path / "v"), "2026-01-01T00:00:00Z"))
+    bundles = both.select("bundle").distinct().count()
+    assert bundles > 1 and warc.read_archives(both).rdd.getNumPartitions() == bundles
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, str(tmp_path / "w"), "2026-01-01T00:00:00Z")).count() == 0
