@@ -40,6 +40,46 @@ def active_flag(load: str | Column, threshold: float = ALERT_THRESHOLD_KW) -> Co
     return zero_if_missing(load) > F.lit(threshold)
 
 
+def bucket_edges(df: DataFrame, flag: str, keys: Sequence[str], order: Sequence[str], bucket: Column) -> DataFrame:
+    """The rows that tell where ``flag`` rises: of each series and bucket the first row, the
+    last row and those that are on after a row that is off.
+
+    Adds ``_series``, ``_bucket`` and ``_at`` (what rows are grouped and ordered by),
+    ``_prev`` (the flag of the row before in the bucket, null for the first) and
+    ``_is_last``. Buckets are independent: when rows are added to one, only its own result
+    changes.
+    """
+    staged = df.withColumns(
+        {
+            "_series": F.struct(*keys) if keys else F.lit(0),
+            "_bucket": bucket,
+            "_at": F.struct(*order),
+        }
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    marked = staged.select(
+        "*",
+        F.lag(flag).over(within).alias("_prev"),
+        F.lead(F.lit(True)).over(within).isNull().alias("_is_last"),
+    )
+    return marked.where(F.col("_prev").isNull() | F.col("_is_last") | (F.col(flag) & ~F.col("_prev")))
+
+
+def join_edges(edges: DataFrame, flag: str) -> DataFrame:
+    """The rises of every series from its :func:`bucket_edges`, buckets in order.
+
+    A rise inside a bucket is known there. The first row of a bucket looks at the last row
+    of the series' bucket before it; a series starts with the flag off.
+    """
+    first_row = F.col("_prev").isNull()
+    inner = edges.where(~first_row & F.col(flag) & ~F.col("_prev"))
+    # Equal rows may be the first and the last of a bucket: the first comes first.
+    per_series = Window.partitionBy("_series").orderBy("_bucket", "_at", F.col("_prev").isNotNull())
+    ends = edges.where(first_row | F.col("_is_last")).withColumn("_before", F.lag(flag).over(per_series))
+    at_edge = ends.where(first_row & F.col(flag) & ~F.coalesce(F.col("_before"), F.lit(False)))
+    return inner.unionByName(at_edge.drop("_before")).drop("_series", "_bucket", "_at", "_prev", "_is_last")
+
+
 def rising_edges(
     df: DataFrame,
     flag: str,
@@ -54,30 +94,11 @@ def rising_edges(
     the hour of the time).
 
     The rows are shuffled once, by (key, bucket), and ordered within each bucket, so
-    a busy key is spread over many tasks. A rise after another row of the same bucket
-    is settled there. Only each bucket's first row must look across the bucket edge:
-    the first and last rows of every bucket (at most two per bucket, however busy or
-    unsteady the series) are ordered per key, where the row just before a bucket's
-    first row is the previous non-empty bucket's last row. Both parts read the same
-    shuffle output; there is no join. Null keys form their own series. A series starts
-    with the flag off.
+    a busy key is spread over many tasks. Only the first and last row of every bucket are
+    then ordered per key, to look across bucket edges. Both parts read the same shuffle
+    output; there is no join. Null keys form their own series.
     """
-    staged = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    marked = staged.select(
-        "*",
-        F.lag(flag).over(within).alias("_prev"),
-        F.lead(F.lit(True)).over(within).isNull().alias("_is_last"),
-    )
-    first_row = F.col("_prev").isNull()
-    inner = marked.where(~first_row & F.col(flag) & ~F.col("_prev"))
-    edges = marked.where(first_row | F.col("_is_last"))
-    # Equal rows may be the first and the last of a bucket: the first comes first.
-    per_key = Window.partitionBy(*keys).orderBy("_bucket", *order, F.col("_prev").isNotNull())
-    edges = edges.withColumn("_before", F.lag(flag).over(per_key))
-    at_edge = edges.where(first_row & F.col(flag) & ~F.coalesce(F.col("_before"), F.lit(False)))
-    helpers = ["_bucket", "_prev", "_is_last"]
-    return inner.drop(*helpers).unionByName(at_edge.drop(*helpers, "_before"))
+    return join_edges(bucket_edges(df, flag, keys, order, bucket), flag)
 
 
 def next_in_series(
@@ -170,15 +191,23 @@ def sort_by_time(df: DataFrame, ts: str, text: str, tiebreak: Sequence[str] = ()
     return df.orderBy(*time_order(ts, text, tiebreak))
 
 
-def latest_n(df: DataFrame, order: Sequence[str], n: int, position: str = "position") -> DataFrame:
-    """The newest ``n`` rows by ``order``, numbered 1 (oldest kept) to n (newest).
+def latest_n(
+    df: DataFrame, order: Sequence[str], n: int, position: str = "position", keys: Sequence[str] = ()
+) -> DataFrame:
+    """The newest ``n`` rows by ``order``, numbered 1 (oldest kept) to n (newest); with
+    ``keys``, those of each key.
 
-    Planned as a per-task top-n followed by a merge of at most n rows per task; the
-    numbering then runs over those n rows only.
+    Every task keeps its own newest n rows (of each key) before anything is merged, so the
+    busiest key sends at most n rows per task. ``order`` should be a total order.
     """
-    newest = df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
-    w = Window.orderBy(*[F.col(c).asc() for c in order])
-    return newest.withColumn(position, F.row_number().over(w)).orderBy(position)
+    newest_first = [F.col(c).desc() for c in order]
+    if not keys:
+        newest = df.orderBy(*newest_first).limit(n)
+        w = Window.orderBy(*[F.col(c).asc() for c in order])
+        return newest.withColumn(position, F.row_number().over(w)).orderBy(position)
+    per_key = Window.partitionBy(*keys)
+    kept = df.withColumn(position, F.row_number().over(per_key.orderBy(*newest_first))).where(F.col(position) <= n)
+    return kept.withColumn(position, (F.count(F.lit(1)).over(per_key) - F.col(position) + 1).cast("int"))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:

@@ -1,18 +1,15 @@
-"""Alert onsets over a stream, also when rows arrive late.
+"""Alert onsets over a stream, whatever order its rows arrive in.
 
-The state is the rows of the recent past (``horizon``) and, for each series, the newest
-row before that. Each micro-batch adds its rows, late ones in their place, and finds the
-onsets of that whole time anew: a late row may add, move or take back an onset there.
-Onsets older than the horizon are settled. A row that arrives later than that can change
-nothing any more; it is written to a table of its own and counted in the log. State and
-onsets are written under the batch id, so a replayed batch changes nothing.
+Rows are kept by day (see :mod:`meterflow.streaming.days`). A micro-batch is merged with the
+days it touches, and only for those the summary is made anew: per series and hour its first
+row, its last row and the rises in between. Onsets follow from the summaries alone. So a row
+that comes late, by hours or by months, adds, moves or takes back just the onsets around it,
+and a row with a wrong time, even one far ahead, changes nothing for other rows.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,61 +18,44 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.operators import series
 from meterflow.schema import ALERT_THRESHOLD_KW
 from meterflow.streaming import snapshots
-
-log = logging.getLogger(__name__)
-
-HORIZON = timedelta(days=30)
-
-
-def alert_step(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    root: str,
-    ts: str,
-    load: str,
-    keys: Sequence[str],
-    tiebreak: Sequence[str],
-    threshold: float,
-    horizon: timedelta = HORIZON,
-    state_log: snapshots.SnapshotLog | None = None,
-) -> None:
-    """Process one micro-batch: write its onsets, its too late rows and the new state.
-
-    Of rows equal in key, time and ``tiebreak`` the one that arrived last counts.
-    """
-    state_root = f"{root}/state"
-    if snapshots.is_committed(spark, snapshots.snapshot_path(state_root, batch_id)):
-        return
-    place = [*keys, ts, *tiebreak]
-    rows = batch.where(F.col(ts).isNotNull()).select(*place, load, F.lit(batch_id).cast("long").alias("_seen"))
-    previous = snapshots.latest_before(spark, state_root, batch_id)
-    start = None
-    if previous:
-        state = spark.read.parquet(previous)
-        first = state.first()
-        start = first["_start"] if first else None
-        if start is not None:
-            late = snapshots.write_snapshot(rows.where(F.col(ts) < F.lit(start)).drop("_seen"), f"{root}/late", batch_id)
-            if late_count := spark.read.parquet(late).count():
-                log.warning("%d rows of batch %d came after their onsets were settled", late_count, batch_id)
-            rows = rows.where(F.col(ts) >= F.lit(start))
-        rows = rows.unionByName(state.drop("_start"))
-    merged = series.latest_per_key(rows, place, ["_seen"], [load, "_seen"]).persist()
-    newest = merged.agg(F.max(ts)).first()[0]
-    settled_until = newest and max(x for x in (start, newest - horizon) if x is not None)
-    since = F.lit(settled_until).cast(batch.schema[ts].dataType)
-    onsets = series.alert_onsets(merged, ts, load, keys, tiebreak, threshold).drop("_seen")
-    if start is not None:
-        onsets = onsets.where(F.col(ts) >= F.lit(start))
-    snapshots.write_snapshot(onsets.withColumn("settled", F.col(ts) < since), f"{root}/onsets", batch_id)
-    before = series.latest_per_key(merged.where(F.col(ts) < since), list(keys), [ts, *tiebreak], [ts, *tiebreak, load, "_seen"])
-    recent = merged.where(F.col(ts) >= since).unionByName(before.where(F.col(ts).isNotNull())).withColumn("_start", since)
-    if state_log is not None:
-        state_log.write(recent, batch_id)
-    else:
-        snapshots.write_snapshot(recent, state_root, batch_id)
-    merged.unpersist()
+from meterflow.streaming.days import DayTable
+
+
+class AlertLog:
+    """The rows and the hour summaries of one stream of loads, kept under ``root``."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, ts: str, load: str, keys: Sequence[str], tiebreak: Sequence[str], threshold: float
+    ):
+        self.spark, self.root, self.ts, self.load, self.threshold = spark, root, ts, load, threshold
+        self.keys, self.order = list(keys), [ts, *tiebreak]
+        self._rows: DayTable | None = None
+        self._edges: DayTable | None = None
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch. Of rows equal in key, time and ``tiebreak`` the one that
+        arrived last counts; rows without a time are ignored."""
+        place = [*self.keys, *self.order]
+        new = batch.where(F.col(self.ts).isNotNull()).select(*place, self.load, F.lit(batch_id).cast("long").alias("_seen"))
+        self._rows = self._rows or DayTable(self.spark, f"{self.root}/rows", new.schema)
+        if self._rows.is_written(batch_id):
+            return
+        new = new.persist()
+        day = F.to_date(self.ts)
+        days = [r["day"] for r in new.select(day.alias("day")).distinct().collect()]
+        known = self._rows.read(batch_id, days).select(*new.columns)
+        merged = series.latest_per_key(new.unionByName(known), place, ["_seen"], [self.load, "_seen"]).persist()
+        active = series.active_flag(self.load, self.threshold).alias("_active")
+        hour = F.date_trunc("hour", F.col(self.ts))
+        edges = series.bucket_edges(merged.select(*place, self.load, active), "_active", self.keys, self.order, hour)
+        if self._edges is None:
+            edges.limit(0).write.mode("ignore").parquet(f"{self.root}/columns")
+            self._edges = DayTable(self.spark, f"{self.root}/edges", edges.schema)
+        # The rows are written last: until then, a replayed batch does all of this again.
+        self._edges.write(edges.withColumn("day", day), batch_id, days)
+        self._rows.write(merged.withColumn("day", day), batch_id, days)
+        merged.unpersist()
+        new.unpersist()
 
 
 def alert_stream(
@@ -89,16 +69,13 @@ def alert_stream(
     threshold: float = ALERT_THRESHOLD_KW,
     trigger: dict | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-    horizon: timedelta = HORIZON,
 ) -> StreamingQuery:
     """Start the alert stream; ``prepare`` optionally turns each batch into rows of
     (keys, ts, load, tiebreak) first."""
-    spark = stream.sparkSession
-    state_log = snapshots.SnapshotLog(spark, f"{root}/state")
+    log = AlertLog(stream.sparkSession, root, ts, load, keys, tiebreak, threshold)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        alert_step(spark, rows, batch_id, root, ts, load, keys, tiebreak, threshold, horizon, state_log)
+        log.merge(prepare(batch) if prepare else batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if trigger:
@@ -107,10 +84,9 @@ def alert_stream(
 
 
 def read_onsets(spark: SparkSession, root: str) -> DataFrame | None:
-    """The onsets as of the last batch (None before the first): all settled ones, and
-    those of the recent past as that batch found them."""
-    ids = snapshots.committed_ids(spark, f"{root}/onsets")
-    if not ids:
+    """All onsets as of the last batch; None before the first one."""
+    if snapshots.latest_before(spark, f"{root}/edges") is None:
         return None
-    found = spark.read.option("basePath", f"{root}/onsets").parquet(f"{root}/onsets")
-    return found.where(F.col("settled") | (F.col("batch").cast("long") == ids[-1])).drop("settled", "batch")
+    schema = spark.read.parquet(f"{root}/columns").schema
+    edges = DayTable(spark, f"{root}/edges", schema).read().drop("day", "batch")
+    return series.join_edges(edges, "_active").drop("_active")

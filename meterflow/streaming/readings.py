@@ -1,18 +1,16 @@
 """A typed table of live readings, one row per meter and time.
 
-The table is kept by day of reading. Each micro-batch is merged with the days it touches
-and written as a new version of those days; readers take the newest version of each day.
-A version holds each row's arrival (receive time and offset), so the table does not depend
-on how records fall into batches, late records count however late they are, and a replayed
-batch finds its version written. Versions that newer ones replace are left on disk.
+The table is kept by day of reading (see :mod:`meterflow.streaming.days`): each micro-batch
+is merged with the days it touches. A row keeps its arrival (receive time and offset), so
+the table does not depend on how records fall into batches, and late records count however
+late they are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.messages import decode_readings, encode_flags, meter_of_key
@@ -20,14 +18,19 @@ from meterflow.functions.timestamps import parse_timestamp
 from meterflow.operators import series
 from meterflow.schema import FEATURES
 from meterflow.streaming import snapshots
+from meterflow.streaming.days import DayTable
 
 ARRIVAL = ("received_at", "kafka_offset")
 COLUMNS = ("meter_id", "ts", "kafka_offset", *FEATURES)
 _SCHEMA = (
-    "meter_id bigint, ts timestamp_ntz, received_at timestamp, kafka_offset bigint, "
-    + ", ".join(f"{c} double" for c in FEATURES)
-    + ", batch bigint, day date"
+    T.StructType()
+    .add("meter_id", T.LongType())
+    .add("ts", T.TimestampNTZType())
+    .add("received_at", T.TimestampType())
+    .add("kafka_offset", T.LongType())
 )
+for _feature in FEATURES:
+    _SCHEMA.add(_feature, T.DoubleType())
 
 
 def typed_readings(topic: DataFrame) -> DataFrame:
@@ -43,27 +46,9 @@ def typed_readings(topic: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def _newest_days(spark: SparkSession, table_dir: str, batch_id: int | None = None, days: list | None = None) -> DataFrame:
-    """The newest version of every day (or of ``days``) written before ``batch_id``."""
-    empty = spark.createDataFrame([], _SCHEMA)
-    last = snapshots.latest_before(spark, table_dir, batch_id)
-    if last is None:
-        return empty
-    versions = spark.read.schema(_SCHEMA).parquet(table_dir)
-    versions = versions.where(F.col("batch") <= int(last.rsplit("=", 1)[1]))
-    if days is not None:
-        versions = versions.where(F.col("day").isin(days))
-    # One row per calendar day; as literals they choose the folders to read.
-    newest: dict[int, list] = {}
-    for row in versions.groupBy("day").agg(F.max("batch").alias("batch")).collect():
-        newest.setdefault(row["batch"], []).append(row["day"])
-    chosen = [(F.col("batch") == batch) & F.col("day").isin(found) for batch, found in newest.items()]
-    return versions.where(reduce(lambda a, b: a | b, chosen)) if chosen else empty
-
-
-def merge_batch(spark: SparkSession, topic: DataFrame, table_dir: str, quarantine_dir: str, batch_id: int) -> None:
+def merge_batch(topic: DataFrame, table: DayTable, quarantine_dir: str, batch_id: int) -> None:
     """Merge one batch of records into the table and write those set aside to quarantine."""
-    if snapshots.is_committed(spark, snapshots.snapshot_path(table_dir, batch_id)):
+    if table.is_written(batch_id):
         return
     rows = typed_readings(topic).persist()
     try:
@@ -71,10 +56,9 @@ def merge_batch(spark: SparkSession, topic: DataFrame, table_dir: str, quarantin
         snapshots.write_snapshot(aside, quarantine_dir, batch_id)
         new = rows.where("reason IS NULL").select("meter_id", "ts", *ARRIVAL, *FEATURES)
         days = [r["day"] for r in new.select(F.to_date("ts").alias("day")).distinct().collect()]
-        known = _newest_days(spark, table_dir, batch_id, days).select(*new.columns)
+        known = table.read(batch_id, days).select(*new.columns)
         kept = series.latest_per_key(new.unionByName(known), ["meter_id", "ts"], ARRIVAL, [*ARRIVAL, *FEATURES])
-        by_day = kept.withColumn("day", F.to_date("ts")).hint("rebalance", F.col("day"))
-        snapshots.write_snapshot(by_day, table_dir, batch_id, partition_by=["day"])
+        table.write(kept.withColumn("day", F.to_date("ts")), batch_id, days)
     finally:
         rows.unpersist()
 
@@ -83,10 +67,10 @@ def maintain_readings(
     topic: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the table up to date with a stream of topic records; merges every minute."""
-    spark = topic.sparkSession
+    table = DayTable(topic.sparkSession, table_dir, _SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, table_dir, quarantine_dir, batch_id)
+        merge_batch(batch, table, quarantine_dir, batch_id)
 
     writer = topic.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
@@ -94,4 +78,4 @@ def maintain_readings(
 
 def read_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table as it is now."""
-    return _newest_days(spark, table_dir).select(*COLUMNS)
+    return DayTable(spark, table_dir, _SCHEMA).read().select(*COLUMNS)

@@ -48,6 +48,12 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int, partition_by: Sequen
     return path
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only what they wrote themselves."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest committed snapshot, or an empty frame of ``schema``."""
     path = latest_before(spark, root)
@@ -71,7 +77,5 @@ class SnapshotLog:
         path = write_snapshot(df, self.root, batch_id)
         self.written.append(batch_id)
         while len(self.written) > self.keep:
-            old = self.written.pop(0)
-            p, fs = _fs(self.spark, snapshot_path(self.root, old))
-            fs.delete(p, True)
+            remove(self.spark, snapshot_path(self.root, self.written.pop(0)))
         return path

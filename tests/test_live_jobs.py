@@ -14,6 +14,7 @@ from meterflow.operators import model as lm
 from meterflow.operators.drift import compare_distributions
 from meterflow.schema import TOPIC_SCHEMA, wire
 from meterflow.sources.topic import read_topic_stream
+from meterflow.streaming.days import DayTable
 from meterflow.streaming import monitor_view, readings, unusual
 
 ONCE = {"availableNow": True}
@@ -60,7 +61,8 @@ def test_readings_table_does_not_depend_on_batches_or_restarts(spark, tmp_path):
         stream = read_topic_stream(spark, str(topic), max_files_per_trigger=1)
         readings.maintain_readings(stream, table, quarantine, str(tmp_path / "ckpt"), ONCE).awaitTermination()
     # A batch that is delivered again changes nothing.
-    readings.merge_batch(spark, spark.createDataFrame(records[:9], TOPIC_SCHEMA), table, quarantine, 0)
+    kept = DayTable(spark, table, readings._SCHEMA)
+    readings.merge_batch(spark.createDataFrame(records[:9], TOPIC_SCHEMA), kept, quarantine, 0)
     found = {(r["meter_id"], r["ts"]): (r["kafka_offset"], r["power_kw"]) for r in readings.read_readings(spark, table).collect()}
     assert found == {place: row[1:] for place, row in expected.items()}
     kept_aside = spark.read.parquet(quarantine).collect()

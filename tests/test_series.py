@@ -131,3 +131,17 @@ def test_next_in_series_matches_brute_force(spark):
         for a, b in zip(ordered, ordered[1:] + [None]):
             want[a[1]] = b[2] if b else None
     assert got == want
+
+
+def test_newest_rows_of_each_key_match_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["busy", "busy", "busy", "a", None]), rng.randrange(60), i, i / 2) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, t int, id int, load double").repartition(6)
+    newest = series.latest_n(df, ["t", "id"], 20, keys=["k"])
+    want = []
+    for key in ("busy", "a", None):
+        kept = sorted((r for r in rows if r[0] == key), key=lambda r: r[1:3])[-20:]
+        want += [(*r, place + 1) for place, r in enumerate(kept)]
+    assert sorted(map(tuple, newest.collect()), key=str) == sorted(want, key=str)
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -53,28 +53,33 @@ def test_archive_writes_at_most_twenty_per_file_and_survives_restart(spark, tmp_
     assert back.where("kafka_offset = 1000").first()["value"] == bytearray(b"{bad\n\xff")
 
 
-def test_late_rows_change_the_onsets_they_touch(spark, tmp_path):
+def test_onsets_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     src, root, ckpt = str(tmp_path / "rows"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
     draw = random.Random(3)
-    rows = [(m, T0 + dt.timedelta(hours=h), 100 * h + m, draw.choice([5.0, 12.0])) for h in range(200) for m in range(3)]
-    landed = sorted(rows, key=lambda r: (r[1] + dt.timedelta(hours=draw.choice([0, 0, 0, 40])), draw.random()))
+    rows = [(m, T0 + dt.timedelta(hours=9 * h), 100 * h + m, draw.choice([5.0, 12.0])) for h in range(180) for m in range(3)]
+    landed = [(0, dt.datetime(2099, 1, 1), 9999, 50.0)]  # a meter clock set wrong, made up for the test
+    landed += draw.sample(rows, len(rows))  # two months, backfilled in any order
     schema = "meter int, ts timestamp_ntz, id int, load double"
-    for k in range(6):
-        spark.createDataFrame(landed[100 * k : 100 * k + 100], schema).coalesce(1).write.mode("append").parquet(src)
+    for k in range(0, len(landed), 110):
+        spark.createDataFrame(landed[k : k + 110], schema).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).parquet(src)
-        alerts.alert_stream(
-            stream, root, ckpt, "ts", "load", ["meter"], ["id"], trigger=ONCE, horizon=dt.timedelta(hours=60)
-        ).awaitTermination()
-    expected = series.alert_onsets(spark.createDataFrame(rows, schema), "ts", "load", ["meter"], ["id"])
-    got = alerts.read_onsets(spark, root).select("meter", "ts", "id", "load")
-    assert sorted(got.collect()) == sorted(expected.select("meter", "ts", "id", "load").collect())
-    too_late = spark.createDataFrame([(1, T0, 9999, 50.0)], schema)
-    too_late.coalesce(1).write.mode("append").parquet(src)
-    alerts.alert_stream(
-        spark.readStream.schema(schema).parquet(src), root, ckpt, "ts", "load", ["meter"], ["id"], trigger=ONCE
-    ).awaitTermination()
-    assert alerts.read_onsets(spark, root).count() == expected.count()
-    assert spark.read.parquet(f"{root}/late").where("id = 9999").count() == 1
+        alerts.alert_stream(stream, root, ckpt, "ts", "load", ["meter"], ["id"], trigger=ONCE).awaitTermination()
+        seen = spark.createDataFrame(landed[: k + 110], schema)
+        expected = series.alert_onsets(seen, "ts", "load", ["meter"], ["id"]).select("meter", "ts", "id", "load")
+        got = alerts.read_onsets(spark, root).select("meter", "ts", "id", "load")
+        assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_days_keep_few_versions(spark, tmp_path):
+    src, root, ckpt = str(tmp_path / "rows"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    for k in range(6):
+        row = [(T0 + dt.timedelta(minutes=k), 5.0 + 10 * (k % 2)), (None, 99.0)]
+        spark.createDataFrame(row, "ts timestamp_ntz, load double").coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema("ts timestamp_ntz, load double").option("maxFilesPerTrigger", 1).parquet(src)
+    alerts.alert_stream(stream, root, ckpt, "ts", "load", trigger=ONCE).awaitTermination()
+    assert len(glob.glob(f"{root}/rows/batch=*/day=2026-01-05")) == 3
+    assert len(glob.glob(f"{root}/rows/batch=*/_SUCCESS")) == 6
+    assert alerts.read_onsets(spark, root).count() == 3
 
 
 def test_live_profile_equals_batch_over_many_batches(spark, tmp_path):
