@@ -49,20 +49,15 @@ def bucket_edges(df: DataFrame, flag: str, keys: Sequence[str], order: Sequence[
     ``_is_last``. Buckets are independent: when rows are added to one, only its own result
     changes.
     """
-    staged = df.withColumns(
-        {
-            "_series": F.struct(*keys) if keys else F.lit(0),
-            "_bucket": bucket,
-            "_at": F.struct(*order),
-        }
-    )
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    marked = staged.select(
+    marked = df.withColumn("_bucket", bucket).select(
         "*",
         F.lag(flag).over(within).alias("_prev"),
         F.lead(F.lit(True)).over(within).isNull().alias("_is_last"),
     )
-    return marked.where(F.col("_prev").isNull() | F.col("_is_last") | (F.col(flag) & ~F.col("_prev")))
+    edges = marked.where(F.col("_prev").isNull() | F.col("_is_last") | (F.col(flag) & ~F.col("_prev")))
+    # Named only here, after the shuffle: all uses of the result then share that shuffle.
+    return edges.withColumns({"_series": F.struct(*keys) if keys else F.lit(0), "_at": F.struct(*order)})
 
 
 def join_edges(edges: DataFrame, flag: str) -> DataFrame:

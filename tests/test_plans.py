@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from meterflow.plans import history_jobs as hj
 from meterflow.plans import message_jobs as mj
+from meterflow.plans import meter_jobs as rj
 from meterflow.plans import prediction_jobs as pj
 
 
@@ -51,3 +52,10 @@ def test_daily_energy_scans_and_shuffles_the_rows_once(spark, small):
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
     assert "Join" not in plan
+
+
+def test_episodes_scan_and_shuffle_the_rows_once(spark, small):
+    plan = _final_plan(rj.overload_episodes(spark, small))
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
+    assert "Join" not in plan
