@@ -12,6 +12,7 @@ from meterflow.functions.values import zero_if_missing
 from meterflow.operators import daily_stats, model, monitor, series
 from meterflow.operators.episodes import overload_episodes as episodes
 from meterflow.operators.gaps import fill_gaps
+from meterflow.operators.load_groups import day_profiles, group_profiles
 from meterflow.operators.monthly_models import fit_monthly_models
 from meterflow.plans.history_jobs import history
 from meterflow.plans.message_jobs import DECODED_CTE, topic
@@ -84,6 +85,14 @@ def rolling_column_stats(spark: SparkSession, data_dir: str, store: str | None =
     return daily_stats.rolling_stats(spark, store)
 
 
+def meter_load_groups(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """The meters in ``k`` groups by the shape of their day, for tariffs and load planning."""
+    rows = history(spark, data_dir).select("meter_id", "reading_id", "ts", "power_kw")
+    rows = rows.where("ts IS NOT NULL AND power_kw IS NOT NULL AND NOT isnan(power_kw)")
+    once = rows.dropDuplicates(["meter_id", "reading_id"])
+    return group_profiles(day_profiles(once, ["meter_id"], "ts", "power_kw"), k).drop("profile")
+
+
 def silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known meters that have sent nothing in the 24 hours before the newest message."""
     known = history(spark, data_dir).groupBy("meter_id").agg(F.max("ts").alias("last_reading"))

@@ -22,7 +22,7 @@ from meterflow.plans.model_jobs import registered_model
 from meterflow.schema import FEATURES, HISTORY_SCHEMA, PREDICTION_LINES_SCHEMA, table_path, wire
 from meterflow.sources.history import read_table, write_parquet, write_report
 from meterflow.sources.topic import read_topic_stream, stream_table
-from meterflow.streaming import alerts, archive, monitor_view, profile, readings, unusual
+from meterflow.streaming import alerts, archive, monitor_view, profile, readings, snapshots, unusual
 from meterflow.streaming.scoring import score_messages, write_predictions
 from meterflow.workspace import path_exists, work_dir
 
@@ -100,6 +100,24 @@ def archive_stream(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return archive.read_archive(spark, f"{out_dir}/archive").select("kafka_offset", "value")
 
 
+def compact_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every live message, then merge the archive's small files into large ones.
+
+    Each record comes with the name of the file that now holds it. Replaced files are removed
+    only from a folder made for this run, which has no other readers; in a given ``out_dir``
+    they stay for readers that have begun.
+    """
+    folder = out_dir or work_dir(spark, "compact_archive")
+    path = f"{folder}/archive"
+    archive_stream(spark, data_dir, folder)
+    replaced = archive.merge_files(spark, path)
+    log.info("%d files of %s were merged", len(replaced), path)
+    if out_dir is None:
+        for file in replaced:
+            snapshots.remove(spark, f"{path}/{file}")
+    return archive.read_archive(spark, path, "archive_file").select("kafka_offset", "value", "archive_file")
+
+
 def recent_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The streaming view of the newest 1,000 predictions, after all files."""
     out_dir = out_dir or work_dir(spark, "recent_predictions")

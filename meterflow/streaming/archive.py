@@ -6,15 +6,26 @@ comes back byte for byte: corrupt ones, invalid UTF-8 and values with line break
 included, unknown fields kept, nothing parsed or reordered. The file sink commits
 each micro-batch with the checkpoint, so a restart at any point lands every record
 exactly once; every batch is written in full, a partial one included.
+
+Small files are merged beside the sink's own: a merge writes large files first and then a
+list that says which small files they replace. Readers follow the newest list, so every
+record is in exactly one of the files they read, whenever they start and wherever a merge
+stops. The sink's files and log stay as they are, and it can go on writing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import heapq
+import time
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.schema import TOPIC_SCHEMA
 from meterflow.sources.topic import TOPIC_COLUMNS
+from meterflow.streaming import snapshots
 
 #: Receive times are kept to the microsecond.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -50,9 +61,97 @@ def archive_stream(
     return writer.start()
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
     """The archived records, with key and value decoded back to bytes.
 
-    Reading through the sink's metadata log sees only committed files.
+    Only committed files are seen, and merged ones in place of those they replace.
+    ``file_column`` adds the name of each record's file.
+    """
+    reader = spark.read.format("json").schema(TOPIC_SCHEMA).option("timestampFormat", TIME_FORMAT)
+    merged_before = snapshots.latest_before(spark, _lists(path)) is not None
+    records = _load(reader, path, archive_files(spark, path) if merged_before else None)
+    return records.select(*TOPIC_COLUMNS, *([F.col("file").alias(file_column)] if file_column else []))
+
+
+def _load(reader: DataFrameReader, path: str, files: list[str] | None) -> DataFrame:
+    """The given files of the archive (None: all of the sink's), with their names as ``file``.
+
+    The sink's files are found in its log, which spares looking each one up.
     """
-    return spark.read.schema(TOPIC_SCHEMA).option("timestampFormat", TIME_FORMAT).json(path)
+    name = F.col("_metadata.file_name")
+    landed = reader.load(path)
+    if files is None:
+        return landed.withColumn("file", name)
+    landed = landed.where(name.isin([f for f in files if "/" not in f])).withColumn("file", name)
+    merged = [f"{path}/{f}" for f in files if "/" in f]
+    return landed.unionByName(reader.load(merged).withColumn("file", name)) if merged else landed
+
+
+#: The usual size of a file system's blocks.
+BLOCK_BYTES = 128 * 1024 * 1024
+
+
+def _lists(path: str) -> str:
+    return f"{path}/_merged/lists"
+
+
+def archive_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that hold the archive's records now, relative to ``path``."""
+    landed = {file.rsplit("/", 1)[1] for file in spark.read.schema(TOPIC_SCHEMA).json(path).inputFiles()}
+    replaced, merged = _merged(spark, path)
+    return sorted((landed - replaced) | merged)
+
+
+def _merged(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
+    """The sink's files that were replaced, and the merged files in use."""
+    rows = snapshots.read_latest(spark, _lists(path), "file string, in_use boolean").collect()
+    return {r["file"] for r in rows if not r["in_use"]}, {r["file"] for r in rows if r["in_use"]}
+
+
+def group_files(sizes: dict[str, int], limit: int) -> list[list[str]]:
+    """Groups of files of at most ``limit`` bytes, no two of which would fit into one.
+
+    From the largest on, each file joins the smallest group. A group is begun only when that
+    one is too full, and then so are all others. A file above the limit stays alone.
+    """
+    groups: list[list[str]] = []
+    smallest: list[tuple[int, int]] = []
+    for file, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        if smallest and smallest[0][0] + size <= limit:
+            total, number = smallest[0]
+            groups[number].append(file)
+            heapq.heapreplace(smallest, (total + size, number))
+        else:
+            heapq.heappush(smallest, (size, len(groups)))
+            groups.append([file])
+    return groups
+
+
+def merge_files(spark: SparkSession, path: str, limit: int = BLOCK_BYTES) -> list[str]:
+    """Merge the archive's files until no two would fit into ``limit`` bytes.
+
+    Returns the files, relative to ``path``, that readers starting now no longer use. They
+    stay, for earlier readers may still need them. A merge that was stopped has changed
+    nothing and can be run again; run one at a time.
+    """
+    files = {file.rsplit("/", 1)[-1]: file for file in archive_files(spark, path)}
+    # One row per file, which any reader of the folder lists too; contents are not read.
+    sizes = _load(spark.read.format("binaryFile"), path, [*files.values()]).select("file", "length").collect()
+    groups = [g for g in group_files({r["file"]: r["length"] for r in sizes}, limit) if len(g) > 1]
+    if not groups:
+        return []
+    places = [(name, place) for place, group in enumerate(groups) for name in group]
+    joined = [files[name] for name, _ in places]
+    lines = _load(spark.read.format("text"), path, joined)
+    placed = lines.join(F.broadcast(spark.createDataFrame(places, "file string, place int")), "file")
+    folder = f"_merged/{uuid.uuid4().hex}"
+    placed.repartitionById(len(groups), "place").select("value").write.text(f"{path}/{folder}")
+
+    written = {f"{folder}/{file.rsplit('/', 1)[1]}" for file in spark.read.text(f"{path}/{folder}").inputFiles()}
+    replaced, merged = _merged(spark, path)
+    replaced |= set(joined) - merged
+    rows = [(file, False) for file in sorted(replaced)] + [(file, True) for file in sorted(merged - set(joined) | written)]
+    last = max(snapshots.committed_ids(spark, _lists(path)), default=0)
+    now = max(last + 1, time.time_ns() // 1_000_000)
+    snapshots.write_snapshot(spark.createDataFrame(rows, "file string, in_use boolean").coalesce(1), _lists(path), now)
+    return joined

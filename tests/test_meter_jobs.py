@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import daily_stats, model
 from meterflow.operators.episodes import overload_episodes
 from meterflow.operators.gaps import fill_gaps
+from meterflow.operators.load_groups import day_profiles, group_profiles
 from meterflow.operators.monthly_models import fit_monthly_models
 from meterflow.plans import meter_jobs
 
@@ -133,3 +134,40 @@ def test_rescoring_counts_changed_alerts(spark, small, tmp_path):
     assert rows.where((F.col("alert_change") == "raised") != (new & ~old)).count() == 0
     assert rows.where((F.col("alert_change") == "cleared") != (old & ~new)).count() == 0
     assert rows.count() == rows.select("ts").distinct().count() > 100
+
+
+def test_profiles_ignore_height_and_missing_values(spark):
+    day = [(h, 1.0 + h % 5) for h in range(20)]  # no readings from 20:00 on
+    rows = [(m, T0 + dt.timedelta(hours=h), height * load) for m, height in ((1, 1.0), (2, 0.3)) for h, load in day]
+    rows += [(1, None, 9.0), (1, T0, None), (1, T0, float("nan")), (3, T0, 0.0), (4, T0, float("inf")), (5, T0, -2.0)]
+    df = spark.createDataFrame(rows, "m int, ts timestamp_ntz, load double")
+    got = {r["m"]: r["profile"] for r in day_profiles(df, ["m"], "ts", "load").collect()}
+    mean = sum(load for _, load in day) / 20
+    assert got.keys() == {1, 2} and got[1] == got[2]
+    assert got[1] == pytest.approx([load / mean for _, load in day] + [1.0] * 4, abs=1e-8)
+
+
+def test_groups_have_members_and_the_nearest_centre(spark, small):
+    rng = random.Random(6)
+    near = lambda base: [x + rng.uniform(0, 0.1) for x in base]
+    shapes = [[float(h in range(6 * s, 6 * s + 6)) * 4 for h in range(24)] for s in range(4)]
+    rows = [(i, near(shapes[i % 4])) for i in range(200)]
+    grouped = group_profiles(spark.createDataFrame(rows, "m int, profile array<double>")).collect()
+    assert len({(r["m"] % 4, r["group_id"]) for r in grouped}) == len({r["group_id"] for r in grouped}) == 4
+    for different, expected in ((0, 0), (1, 1), (3, 3), (4, 4), (6, 4)):
+        rows = [(i, [1.0] * 23 + [10.0 ** -(i % different)]) for i in range(60 if different else 0)]
+        got = group_profiles(spark.createDataFrame(rows, "m int, profile array<double>")).collect()
+        assert len(got) == len(rows) and {r["group_id"] for r in got} == set(range(1, expected + 1))
+
+    rows = meter_jobs.history(spark, small).dropDuplicates(["reading_id"])
+    profiles = {r["meter_id"]: r["profile"] for r in day_profiles(rows, ["meter_id"], "ts", "power_kw").collect()}
+    groups = {r["meter_id"]: r for r in meter_jobs.meter_load_groups(spark, small).collect()}
+    assert groups.keys() == profiles.keys()
+    members = {}
+    for m, r in groups.items():
+        members.setdefault(r["group_id"], []).append(profiles[m])
+    centres = {g: [statistics.fmean(hour) for hour in zip(*found)] for g, found in members.items()}
+    assert centres.keys() == {1, 2, 3, 4}
+    for m, r in groups.items():
+        assert r["distance"] == pytest.approx(math.dist(profiles[m], centres[r["group_id"]]), abs=1e-7)
+        assert r["distance"] <= min(math.dist(profiles[m], c) for c in centres.values()) + 1e-7

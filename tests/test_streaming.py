@@ -8,6 +8,7 @@ import json
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators import model as lm
@@ -53,6 +54,54 @@ def test_archive_writes_at_most_twenty_per_file_and_survives_restart(spark, tmp_
     assert back.where("kafka_offset = 1000").first()["value"] == bytearray(b"{bad\n\xff")
 
 
+def test_merged_archive_keeps_every_record_once(spark, tmp_path, monkeypatch):
+    topic, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "archive"), str(tmp_path / "ckpt")
+    land = lambda: archive.archive_stream(read_topic_stream(spark, topic), out, ckpt, 20, ONCE).awaitTermination()
+    offsets = lambda df: sorted(r["kafka_offset"] for r in df.select("kafka_offset").collect())
+    # A corrupt record made up for the test.
+    _land(spark, topic, 0, 204, extra=[(1000, 0, T0, None, b"{bad\n\r\xff")])
+    land()
+    before = archive.read_archive(spark, out)
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{out}/*.json"))
+
+    def stopped(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(archive.snapshots, "write_snapshot", stopped)
+        with pytest.raises(InterruptedError):
+            archive.merge_files(spark, out, size // 3)
+    everything = [*range(204), 1000]
+    assert offsets(archive.read_archive(spark, out)) == everything
+
+    assert archive.merge_files(spark, out, size // 3)
+    after = archive.read_archive(spark, out)
+    assert offsets(before) == offsets(after) == everything
+    assert after.where("kafka_offset = 1000").first()["value"] == bytearray(b"{bad\n\r\xff")
+    sizes = lambda: sorted(os.path.getsize(f"{out}/{f}") for f in archive.archive_files(spark, out))
+    assert sum(sizes()) == size and sum(sizes()[:2]) > size // 3 >= sizes()[-1]
+    assert archive.merge_files(spark, out, size // 3) == []
+
+    _land(spark, topic, 204, 30)
+    land()  # the stream goes on, and a later merge takes up its files and earlier merged ones
+    everything = [*range(234), 1000]
+    assert offsets(archive.read_archive(spark, out)) == everything
+    archive.merge_files(spark, out)
+    assert len(archive.archive_files(spark, out)) == 1
+    assert offsets(archive.read_archive(spark, out)) == everything
+
+
+def test_no_two_groups_of_files_fit_together():
+    draw = random.Random(5)
+    for limit in (1, 50, 1000):
+        sizes = {str(i): draw.choice([0, 1, 7, 40, 60, draw.randrange(200)]) for i in range(150)}
+        groups = archive.group_files(sizes, limit)
+        assert sorted(f for g in groups for f in g) == sorted(sizes)
+        totals = sorted(sum(sizes[f] for f in g) for g in groups)
+        assert len(totals) == 1 or totals[0] + totals[1] > limit
+        assert all(len(g) == 1 or sum(sizes[f] for f in g) <= limit for g in groups)
+
+
 def test_onsets_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     src, root, ckpt = str(tmp_path / "rows"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
     draw = random.Random(3)
