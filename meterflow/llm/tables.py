@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.streaming.snapshots import remove
 from meterflow.workspace import work_dir
 
+#: The tables that :func:`stored` has written in the present :func:`scratch_tables` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
@@ -19,9 +25,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Gives a function that removes all tables stored in this block but the last one.
+
+    A job of several steps calls it whenever it has stored the result of a step, so that it
+    never holds more than two results and the intermediates of one step on disk.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+
+    def keep_last() -> None:
+        while len(written) > 1:
+            remove(spark, written.pop(0))
+
+    try:
+        yield keep_last
+    finally:
+        _written.reset(token)
+
+
 def carried(df: DataFrame) -> list[Column]:
     """All columns of ``df`` under names that no helper column has.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline as cp
+from meterflow.llm.tables import scratch_tables, stored
+from meterflow.workspace import path_exists
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -16,7 +18,7 @@ def words(start: int, count: int) -> str:
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
     """Documents with copies, near copies, nulls, a hot source and two toxic kinds of text."""
-    rows = [(i, words(i, 80), "en", "hot" if i % 3 else f"s{i}") for i in range(60)]
+    rows = [(i, words(i, 80), "en", "hot" if i % 3 else f"s{i}") for i in range(100)]
     rows += [(100 + i, words(1, 80), "en", "hot") for i in range(5)]  # copies of document 1
     rows += [(200, None, None, None), (201, "", "de", "hot"), (202, "few words", None, "hot")]
     rows += [(300 + i, "vile slur " * 3 + words(300 + i, 80), "en", "hot") for i in range(20)]
@@ -24,7 +26,7 @@ def data(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tables"))
     docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], SCHEMA)
     docs.write.parquet(f"{folder}/documents.parquet")
-    labels = [(i, 1, int(i >= 300)) for i in (*range(40), *range(300, 316))]
+    labels = [(i, 1, int(i >= 300)) for i in (*range(100), *range(300, 316))]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     return folder
 
@@ -42,7 +44,8 @@ def test_each_stage_takes_effect(spark, data):
     good = stage("quality rules")(spark, docs, data)
     assert good.columns == docs.columns and set(ids(docs)) - set(ids(good)) == {200, 201, 202}
     clean = stage("toxicity")(spark, docs, data)
-    assert clean.columns == docs.columns and set(range(60)) <= set(ids(clean))
+    assert clean.columns == docs.columns and set(range(100)) <= set(ids(clean))
+    assert not set(range(300, 320)) & set(ids(clean))  # the last four have no label
     single = stage("near duplicates")(spark, docs, data)
     assert single.columns == docs.columns and len({1, 100, 101, 102, 103, 104} & set(ids(single))) == 1
     mixed = stage("source mixture")(spark, docs, data)
@@ -63,3 +66,12 @@ def test_whole_pipeline(spark, data, share, tmp_path):
     assert {"doc_id", "piece", "length", "sequence_id", "offset"} <= set(found.columns)
     kept = set(ids(found))
     assert not kept & {200, 201, 202} and len(kept & {1, 100, 101, 102, 103, 104}) <= 1 and len(kept) > 30
+
+
+def test_only_the_result_stays_on_disk(spark, data):
+    with scratch_tables(spark) as keep_last:
+        first = stored(spark.range(5), "first")
+        second = stored(first.where("id > 2"), "second")
+        keep_last()
+    outside = stored(spark.range(2), "outside")
+    assert not path_exists(spark, first.inputFiles()[0]) and second.count() == 2 and outside.count() == 2
