@@ -14,7 +14,7 @@ from meterflow.llm.mixing import mix_sources
 from meterflow.llm.packing import pack_documents
 from meterflow.llm.quality import clean_documents
 from meterflow.llm.simhash import drop_near_duplicates
-from meterflow.llm.tables import carried, given, stored
+from meterflow.llm.tables import carried, given, scratch_tables, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``."""
+    """Apply all stages to the documents of ``data_dir``; only the last result stays on disk."""
     docs = read_documents(spark, data_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with scratch_tables(spark) as keep_last:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            keep_last()
     return docs
