@@ -110,11 +110,9 @@ def compact_archive(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = out_dir or work_dir(spark, "compact_archive")
     path = f"{folder}/archive"
     archive_stream(spark, data_dir, folder)
-    replaced = archive.merge_files(spark, path)
-    log.info("%d files of %s were merged", len(replaced), path)
-    if out_dir is None:
-        for file in replaced:
-            snapshots.remove(spark, f"{path}/{file}")
+    replaced = archive.merge(spark, path)
+    if out_dir is None and replaced is not None:
+        archive.remove_files(replaced, path)
     return archive.read_archive(spark, path, "archive_file").select("kafka_offset", "value", "archive_file")
 
 

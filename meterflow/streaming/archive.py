@@ -3,14 +3,17 @@
 Each record becomes one JSON line holding its offset, partition, receive time, key
 and value. Key and value are bytes and are written base64-encoded, so every message
 comes back byte for byte: corrupt ones, invalid UTF-8 and values with line breaks
-included, unknown fields kept, nothing parsed or reordered. The file sink commits
-each micro-batch with the checkpoint, so a restart at any point lands every record
-exactly once; every batch is written in full, a partial one included.
-
-Small files are merged beside the sink's own: a merge writes large files first and then a
-list that says which small files they replace. Readers follow the newest list, so every
-record is in exactly one of the files they read, whenever they start and wherever a merge
-stops. The sink's files and log stay as they are, and it can go on writing.
+included, unknown fields kept, nothing parsed or reordered.
+
+Files count once a list names them. Every micro-batch writes its files under new names and
+then commits the list of them under its batch number, so a restart at any point lands every
+record exactly once; every batch is written in full, a partial one included.
+
+Small files are merged into large ones, followed by a list of all files now in use up to a
+batch. Readers take the newest such list and the batches after it, so every record is in
+exactly one of the files they read, whenever they start and wherever a merge stops. The
+stream can go on writing. Names and sizes of files stay in these lists, which tasks read:
+there may be millions of files.
 """
 
 from __future__ import annotations
@@ -18,17 +21,31 @@ from __future__ import annotations
 import heapq
 import time
 import uuid
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pandas as pd
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.schema import TOPIC_SCHEMA
 from meterflow.sources.topic import TOPIC_COLUMNS
 from meterflow.streaming import snapshots
+from meterflow.workspace import path_exists
 
 #: Receive times are kept to the microsecond.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: The usual size of a file system's blocks.
+BLOCK_BYTES = 128 * 1024 * 1024
+#: Bytes that a task reads at a time.
+READ_BYTES = 1 << 22
+
+#: A file, the task that wrote it, and the bytes which that task had written before.
+_WRITTEN = "file string, writer string, start long, bytes long"
+#: A list made by a merge also says up to which batch it holds all files.
+_LISTED = _WRITTEN + ", last_batch long"
 
 
 def archive_stream(
@@ -41,71 +58,126 @@ def archive_stream(
 ) -> StreamingQuery:
     """Append the topic stream to JSON Lines files of at most ``records_per_file``.
 
-    ``parallelism`` spreads each batch over that many writers, for sources that
-    arrive in fewer partitions than there are cores.
+    ``path`` must be visible to all executors. ``parallelism`` spreads each batch over that
+    many writers, for sources that arrive in fewer partitions than there are cores.
     """
+    _refuse_sink_log(stream.sparkSession, path)
     records = stream.select(*TOPIC_COLUMNS)
     if parallelism:
         records = records.repartition(parallelism)
-    writer = (
-        records
-        .writeStream.outputMode("append")
-        .format("json")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .option("maxRecordsPerFile", records_per_file)
-        .option("timestampFormat", TIME_FORMAT)
-    )
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not snapshots.is_committed(spark, snapshots.snapshot_path(_landed(path), batch_id)):
+            snapshots.write_snapshot(_write_files(batch, path, records_per_file), _landed(path), batch_id)
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-def read_archive(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
-    """The archived records, with key and value decoded back to bytes.
+def _landed(path: str) -> str:
+    return f"{path}/_lists/landed"
 
-    Only committed files are seen, and merged ones in place of those they replace.
-    ``file_column`` adds the name of each record's file.
-    """
-    reader = spark.read.format("json").schema(TOPIC_SCHEMA).option("timestampFormat", TIME_FORMAT)
-    merged_before = snapshots.latest_before(spark, _lists(path)) is not None
-    records = _load(reader, path, archive_files(spark, path) if merged_before else None)
-    return records.select(*TOPIC_COLUMNS, *([F.col("file").alias(file_column)] if file_column else []))
 
+def _merges(path: str) -> str:
+    return f"{path}/_lists/merged"
 
-def _load(reader: DataFrameReader, path: str, files: list[str] | None) -> DataFrame:
-    """The given files of the archive (None: all of the sink's), with their names as ``file``.
 
-    The sink's files are found in its log, which spares looking each one up.
-    """
-    name = F.col("_metadata.file_name")
-    landed = reader.load(path)
-    if files is None:
-        return landed.withColumn("file", name)
-    landed = landed.where(name.isin([f for f in files if "/" not in f])).withColumn("file", name)
-    merged = [f"{path}/{f}" for f in files if "/" in f]
-    return landed.unionByName(reader.load(merged).withColumn("file", name)) if merged else landed
+def _refuse_sink_log(spark: SparkSession, path: str) -> None:
+    """Archives of Spark's own file sink have another list of files; their records must not
+    be passed over in silence."""
+    if path_exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} was written by Spark's file sink: read it with spark.read.json, archive to a new folder")
 
 
-#: The usual size of a file system's blocks.
-BLOCK_BYTES = 128 * 1024 * 1024
+def _write_files(records: DataFrame, path: str, records_per_file: int) -> DataFrame:
+    """Write the records when the result, the list of their files, is computed."""
+    files, folder = FileSystem.from_uri(path)
+    files.create_dir(folder, recursive=True)
+
+    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, folder = FileSystem.from_uri(path)
+        writer, start, written = uuid.uuid4().hex, 0, []
+        lines = (line for batch in batches for line in batch["line"])
+        for number, first in enumerate(lines):
+            text = "\n".join([first, *islice(lines, records_per_file - 1), ""]).encode()
+            name = f"part-{writer}-{number:06}.json"
+            with files.open_output_stream(f"{folder}/{name}") as out:
+                out.write(text)
+            written.append((name, writer, start, len(text)))
+            start += len(text)
+            if len(written) == 10_000:
+                yield pd.DataFrame(written, columns=["file", "writer", "start", "bytes"])
+                written = []
+        if written:
+            yield pd.DataFrame(written, columns=["file", "writer", "start", "bytes"])
 
+    line = F.to_json(F.struct(*TOPIC_COLUMNS), {"timestampFormat": TIME_FORMAT})
+    return records.select(line.alias("line")).mapInPandas(write, _WRITTEN)
 
-def _lists(path: str) -> str:
-    return f"{path}/_merged/lists"
+
+def _files(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The files that hold the archive's records now, and the last batch among them."""
+    _refuse_sink_log(spark, path)
+    merged = snapshots.latest_before(spark, _merges(path))
+    last = -1 if merged is None else spark.read.schema(_LISTED).parquet(merged).first()["last_batch"]
+    batches = [i for i in snapshots.committed_ids(spark, _landed(path)) if i > last]
+    lists = [snapshots.snapshot_path(_landed(path), i) for i in batches] + ([merged] if merged else [])
+    if not lists:
+        return spark.createDataFrame([], _WRITTEN), last
+    return spark.read.schema(_WRITTEN).parquet(*lists), max([last, *batches])
 
 
 def archive_files(spark: SparkSession, path: str) -> list[str]:
     """The files that hold the archive's records now, relative to ``path``."""
-    landed = {file.rsplit("/", 1)[1] for file in spark.read.schema(TOPIC_SCHEMA).json(path).inputFiles()}
-    replaced, merged = _merged(spark, path)
-    return sorted((landed - replaced) | merged)
+    return sorted(r["file"] for r in _files(spark, path)[0].select("file").collect())
+
+
+def read_archive(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
+    """The archived records, with key and value decoded back to bytes.
+
+    Only committed files are seen, and merged ones in place of those they replace.
+    ``file_column`` adds the name of each record's file.
+    """
+    files, _ = _files(spark, path)
+    size = files.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // BLOCK_BYTES))
+
+    def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, lines, held = [], [], 0
+        for name, block in _blocks(path, batches):
+            found = block.split(b"\n")[:-1]
+            names += [name.rsplit("/", 1)[-1]] * len(found)
+            lines += found
+            held += len(block)
+            if held >= READ_BYTES:
+                yield pd.DataFrame({"file": names, "line": lines})
+                names, lines, held = [], [], 0
+        if lines:
+            yield pd.DataFrame({"file": names, "line": lines})
+
+    lines = files.select("file", "bytes").repartition(tasks).mapInPandas(read, "file string, line binary")
+    record = F.from_json(F.col("line").cast("string"), TOPIC_SCHEMA, {"timestampFormat": TIME_FORMAT})
+    records = lines.select("file", record.alias("record"))
+    named = [F.col("file").alias(file_column)] if file_column else []
+    return records.select(*[F.col(f"record.{c}").alias(c) for c in TOPIC_COLUMNS], *named)
 
 
-def _merged(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
-    """The sink's files that were replaced, and the merged files in use."""
-    rows = snapshots.read_latest(spark, _lists(path), "file string, in_use boolean").collect()
-    return {r["file"] for r in rows if not r["in_use"]}, {r["file"] for r in rows if r["in_use"]}
+def _blocks(path: str, batches: Iterable[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    """The contents of files (file, bytes), in blocks of whole lines."""
+    files, folder = FileSystem.from_uri(path)
+    for batch in batches:
+        for name, size in zip(batch["file"], batch["bytes"]):
+            with files.open_input_stream(f"{folder}/{name}") as source:
+                rest = b""
+                while block := source.read(min(size, READ_BYTES)):
+                    end = block.rfind(b"\n") + 1
+                    if end:
+                        yield name, rest + block[:end]
+                        rest = b""
+                    rest += block[end:]
 
 
 def group_files(sizes: dict[str, int], limit: int) -> list[list[str]]:
@@ -134,24 +206,61 @@ def merge_files(spark: SparkSession, path: str, limit: int = BLOCK_BYTES) -> lis
     stay, for earlier readers may still need them. A merge that was stopped has changed
     nothing and can be run again; run one at a time.
     """
-    files = {file.rsplit("/", 1)[-1]: file for file in archive_files(spark, path)}
-    # One row per file, which any reader of the folder lists too; contents are not read.
-    sizes = _load(spark.read.format("binaryFile"), path, [*files.values()]).select("file", "length").collect()
-    groups = [g for g in group_files({r["file"]: r["length"] for r in sizes}, limit) if len(g) > 1]
+    replaced = merge(spark, path, limit)
+    return [] if replaced is None else [r["file"] for r in replaced.collect()]
+
+
+def merge(spark: SparkSession, path: str, limit: int = BLOCK_BYTES) -> DataFrame | None:
+    """Like :func:`merge_files`, with the replaced files as a table (None: nothing to merge)."""
+    files, last = _files(spark, path)
+    # Small files that a task wrote one after the other stay together, so that only one row
+    # for many files is grouped here. A bundle of them is far below the limit.
+    part = max(limit // 16, 1)
+    piece = F.when(F.col("bytes") > part, -1 - F.col("start")).otherwise(F.floor(F.col("start") / part))
+    files = files.withColumn("bundle", F.concat_ws(" ", "writer", piece))
+    bundles = files.groupBy("bundle").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("files")).collect()
+    count = {r["bundle"]: r["files"] for r in bundles}
+    groups = group_files({r["bundle"]: r["bytes"] for r in bundles}, limit)
+    groups = [group for group in groups if sum(count[bundle] for bundle in group) > 1]
     if not groups:
-        return []
-    places = [(name, place) for place, group in enumerate(groups) for name in group]
-    joined = [files[name] for name, _ in places]
-    lines = _load(spark.read.format("text"), path, joined)
-    placed = lines.join(F.broadcast(spark.createDataFrame(places, "file string, place int")), "file")
-    folder = f"_merged/{uuid.uuid4().hex}"
-    placed.repartitionById(len(groups), "place").select("value").write.text(f"{path}/{folder}")
-
-    written = {f"{folder}/{file.rsplit('/', 1)[1]}" for file in spark.read.text(f"{path}/{folder}").inputFiles()}
-    replaced, merged = _merged(spark, path)
-    replaced |= set(joined) - merged
-    rows = [(file, False) for file in sorted(replaced)] + [(file, True) for file in sorted(merged - set(joined) | written)]
-    last = max(snapshots.committed_ids(spark, _lists(path)), default=0)
-    now = max(last + 1, time.time_ns() // 1_000_000)
-    snapshots.write_snapshot(spark.createDataFrame(rows, "file string, in_use boolean").coalesce(1), _lists(path), now)
-    return joined
+        return None
+    places = [(bundle, place) for place, group in enumerate(groups) for bundle in group]
+    places = F.broadcast(spark.createDataFrame(places, "bundle string, place int"))
+    joined = files.join(places, "bundle").select("file", "bytes", "place")
+
+    target, folder = FileSystem.from_uri(path)
+    target.create_dir(f"{folder}/_merged", recursive=True)
+
+    def join(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = _blocks(path, batches)
+        first = next(blocks, None)
+        if first is None:
+            return
+        target, folder = FileSystem.from_uri(path)
+        writer = uuid.uuid4().hex
+        name = f"_merged/{writer}.json"
+        with target.open_output_stream(f"{folder}/{name}") as out:
+            out.write(first[1])
+            for _, block in blocks:
+                out.write(block)
+            size = out.tell()
+        yield pd.DataFrame({"file": [name], "writer": [writer], "start": [0], "bytes": [size]})
+
+    # One task for each merged file; only names are moved between tasks.
+    written = joined.repartitionById(len(groups), "place").mapInPandas(join, _WRITTEN).collect()
+    kept = files.join(places, "bundle", "left_anti").drop("bundle")
+    listed = kept.unionByName(spark.createDataFrame(written, _WRITTEN)).withColumn("last_batch", F.lit(last).cast("long"))
+    newest = max(snapshots.committed_ids(spark, _merges(path)), default=0)
+    snapshots.write_snapshot(listed, _merges(path), max(newest + 1, time.time_ns() // 1_000_000))
+    return joined.select("file")
+
+
+def remove_files(replaced: DataFrame, path: str) -> None:
+    """Remove ``replaced`` files of the archive; callers pass only what they wrote themselves."""
+
+    def remove(rows: Iterable) -> None:
+        files, folder = FileSystem.from_uri(path)
+        for row in rows:
+            files.delete_file(f"{folder}/{row['file']}")
+
+    replaced.repartition(replaced.sparkSession.sparkContext.defaultParallelism).foreachPartition(remove)

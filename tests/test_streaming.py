@@ -91,6 +91,16 @@ def test_merged_archive_keeps_every_record_once(spark, tmp_path, monkeypatch):
     assert offsets(archive.read_archive(spark, out)) == everything
 
 
+def test_merging_does_not_list_every_small_file_in_one_place(spark, tmp_path, monkeypatch):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "archive")
+    _land(spark, topic, 0, 205)
+    archive.archive_stream(read_topic_stream(spark, topic), out, str(tmp_path / "ckpt"), 1, ONCE).awaitTermination()
+    grouped, group = [], archive.group_files
+    monkeypatch.setattr(archive, "group_files", lambda sizes, limit: grouped.append(len(sizes)) or group(sizes, limit))
+    assert len(archive.merge_files(spark, out)) == 205
+    assert grouped == [1] and len(archive.archive_files(spark, out)) == 1
+
+
 def test_no_two_groups_of_files_fit_together():
     draw = random.Random(5)
     for limit in (1, 50, 1000):
