@@ -91,6 +91,13 @@ def test_merged_archive_keeps_every_record_once(spark, tmp_path, monkeypatch):
     assert offsets(archive.read_archive(spark, out)) == everything
 
 
+def test_archive_costs_one_file_for_twenty_records(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "archive")
+    _land(spark, topic, 0, 205)
+    archive.archive_stream(read_topic_stream(spark, topic), out, str(tmp_path / "ckpt"), 20, ONCE).awaitTermination()
+    assert len([f for f in os.listdir(out) if os.path.isfile(f"{out}/{f}")]) == 11
+
+
 def test_merging_does_not_list_every_small_file_in_one_place(spark, tmp_path, monkeypatch):
     topic, out = str(tmp_path / "topic"), str(tmp_path / "archive")
     _land(spark, topic, 0, 205)
