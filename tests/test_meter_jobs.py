@@ -71,11 +71,12 @@ def test_gaps_are_filled_along_time(spark):
             return points[before or after]
         return points[before] + (points[after] - points[before]) * ((t - before) / (after - before))
 
-    got = fill_gaps(df, ["x", "y", "z"], "ts", "id", ["m"]).collect()
-    assert len(got) == len(rows)
     want = sorted((r[:3] + tuple(plain(r, c) for c in (3, 4, 5)) for r in rows), key=lambda r: r[2])
-    for g, w in zip(sorted(map(tuple, got), key=lambda r: r[2]), want):
-        assert g[:3] == w[:3] and g[3:] == tuple(None if v is None else pytest.approx(v) for v in w[3:])
+    for long_series in (0, 20, 1000):  # every series by the day, some, none
+        got = fill_gaps(df, ["x", "y", "z"], "ts", "id", ["m"], long_series).collect()
+        assert len(got) == len(rows)
+        for g, w in zip(sorted(map(tuple, got), key=lambda r: r[2]), want):
+            assert g[:3] == w[:3] and g[3:] == tuple(None if v is None else pytest.approx(v) for v in w[3:])
 
 
 def test_monthly_models_equal_separate_fits(spark):
