@@ -30,56 +30,33 @@ from meterflow.llm.tables import stored
 
 #: Characters of text that are aligned at a time, unless a single text is longer.
 BLOCK_CHARS = 1 << 18
-#: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 200_000
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNED = "doc_id string, " + "".join(f"{c} long, " for c in _COUNTS) + "groups_sha256 string, pairs array<long>"
 
 
-class PieceIds(dict):
-    """Ids of texts by a sentence-piece model, remembering those of words.
-
-    The model reads a text as if a space stood before it. No piece goes on after a space
-    between words, so the ids of words put together are those of the text. ``None`` stands
-    for a word whose pieces do not have its bytes.
-    """
+class PieceIds:
+    """Ids of texts by a sentence-piece model, which reads a text as if a space stood before it."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self._model = SentencePieceProcessor(model_proto=model)
         self.pieces = [self._bytes(i) for i in range(self._model.get_piece_size())]
         self.lengths = np.array([len(piece) for piece in self.pieces])
-        self._by_word = not any(b" " in piece.lstrip(b" ") for piece in self.pieces)
 
     def _bytes(self, token: int) -> bytes:
         piece = self._model.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self._model.is_byte(token) else piece.replace("\u2581", " ").encode()
 
-    def _ids(self, text: str) -> bytes | None:
+    def encode(self, text: str) -> np.ndarray | None:
+        """The ids; None if their pieces do not have the bytes of the text and the space before it."""
         ids = self._model.encode(text)
         same = b"".join([self.pieces[i] for i in ids]) == b" " + text.encode()
-        return np.array(ids, "<u4").tobytes() if same else None
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        self[word] = found = self._ids(word)
-        return found
-
-    def encode(self, text: str) -> bytes | None:
-        """The ids as little-endian 32-bit numbers; None if their pieces do not have the
-        bytes of the text and the space before it."""
-        words = text.split(" ")
-        if not self._by_word or "" in words:
-            return self._ids(text)
-        found = [self[word] for word in words]
-        return None if None in found else b"".join(found)
+        return np.array(ids, "<u4") if same else None
 
 
 @lru_cache(maxsize=2)
 def piece_ids(model: bytes) -> PieceIds:
-    """The ids of a model, remembered across the tasks of a Python worker."""
+    """The ids of a model, loaded once in a Python worker."""
     return PieceIds(model)
 
 
@@ -173,10 +150,10 @@ def aligned_documents(docs: DataFrame, ranks: str, model: bytes) -> DataFrame:
                     without = pd.DataFrame({"doc_id": rows["doc_id"][~usable].array})
                     yield without.assign(**dict.fromkeys(_COUNTS, 0), groups_sha256="", pairs=[[]] * len(without))
                 if usable.any():
-                    ids_a = [np.frombuffer(tokens.encode(" " + text), "<u4") for text in rows["text"][usable]]
+                    ids_a = [np.frombuffer(tokens.ids(" " + text), "<u4") for text in rows["text"][usable]]
                     found = align_texts(
                         ids_a,
-                        [np.frombuffer(ids, "<u4") for ids in ids_b if ids is not None],
+                        [ids for ids in ids_b if ids is not None],
                         _token_lengths(ranks),
                         pieces.lengths,
                     )
