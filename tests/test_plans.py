@@ -59,3 +59,8 @@ def test_episodes_scan_and_shuffle_the_rows_once(spark, small):
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
     assert "Join" not in plan
+
+
+def test_gap_filling_deals_out_rows_before_it_widens_them(spark, small):
+    plan = _final_plan(rj.fill_gaps_by_time(spark, small))
+    assert plan.count("REPARTITION_BY_NUM") == 1
