@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -87,3 +88,14 @@ def test_long_texts_repeated_rows_and_empty_tables(spark):
 def test_pointers_lead_to_the_end_of_each_group():
     a, b = last_of_group(np.array([2, 4, 6, 9, 10]), np.array([1, 3, 5, 6, 10]))
     assert a.tolist() == [3, 3, 3, 4, 4] and b.tolist() == [3, 3, 3, 3, 4]
+
+
+def test_new_words_leave_nothing_in_memory():
+    pieces = piece_ids(piece_model())
+    pieces.encode("warm up")
+    tracemalloc.start()
+    for i in range(5000):
+        pieces.encode(f"word{i} other{i}")  # made up for the test
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 100_000
